@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import hour_label
 from .topk import count_order, rank_all
 
 
@@ -38,7 +39,7 @@ def volume_timeline(by_window: DataFrame) -> DataFrame:
     """Windows in time order: seq, window_start, label (HH:mm), count."""
     ranked = rank_all(by_window, [F.col("window_start").asc()], rank="seq")
     return ranked.select(
-        "seq", "window_start", F.date_format("window_start", "HH:mm").alias("label"), "count"
+        "seq", "window_start", hour_label("window_start").alias("label"), "count"
     )
 
 
