@@ -1,8 +1,11 @@
 """The live counts service: three queries from one stream definition.
 
-``by_source`` and ``top_words`` are complete-mode counts published as named
-tables; ``by_window`` is the watermarked hourly count appended to a durable
-Parquet sink (exactly-once across restarts) and exposed as a view.  Each query
+``by_source`` is a complete-mode count kept as an in-memory table (one row per
+source).  ``top_words`` covers the whole vocabulary, so it is never gathered on
+the driver: every micro-batch writes the words whose totals changed, and the
+table is read back as each word's latest total.  ``by_window`` is the
+watermarked hourly count appended to a durable Parquet sink (exactly-once
+across restarts).  All three are exposed as views of those names.  Each query
 keeps its own checkpoint under one root, so a restart resumes all three
 without recounting.  If any query fails, the service stops the others.
 """
@@ -27,13 +30,11 @@ class CountsService:
         stream: DataFrame,
         root: str,
         trigger: dict | None = None,
-        words_in_memory: bool = True,
     ):
         self.spark: SparkSession = stream.sparkSession
         self.root = root.rstrip("/")
         self.window_path = f"{self.root}/by_window/data"
         self.words_path = f"{self.root}/top_words/data"
-        self.words_in_memory = words_in_memory
         self.queries: dict[str, StreamingQuery] = {}
         try:
             self.queries["by_source"] = publish.publish_memory(
@@ -50,15 +51,13 @@ class CountsService:
                 trigger,
                 name="by_window_sink",
             )
-            words = counts.stream_keyword_counts(stream)
-            if words_in_memory:
-                self.queries["top_words"] = publish.publish_memory(
-                    words, "top_words", "complete", f"{self.root}/top_words/checkpoint", trigger
-                )
-            else:
-                self.queries["top_words"] = publish.publish_table(
-                    words, "top_words", self.words_path, f"{self.root}/top_words/checkpoint", trigger
-                )
+            self.queries["top_words"] = publish.publish_increments(
+                counts.stream_keyword_counts(stream),
+                "top_words_updates",
+                self.words_path,
+                f"{self.root}/top_words/checkpoint",
+                trigger,
+            )
         except Exception:
             self.stop()
             raise
@@ -78,7 +77,10 @@ class CountsService:
         return windows
 
     def top_words(self) -> DataFrame:
-        return self.spark.table("top_words")
+        """Every keyword's current total (also registered as the view ``top_words``)."""
+        return publish.read_increments(
+            self.spark, self.words_path, ["word"], "count", "word string, count bigint", name="top_words"
+        )
 
     def consumed(self) -> tuple:
         """The source offset each query has fully processed (None before its first batch).
@@ -121,7 +123,5 @@ class CountsService:
         return src.unionByName(win).unionByName(words)
 
 
-def start_counts_service(
-    stream: DataFrame, root: str, trigger: dict | None = None, words_in_memory: bool = True
-) -> CountsService:
-    return CountsService(stream, root, trigger, words_in_memory)
+def start_counts_service(stream: DataFrame, root: str, trigger: dict | None = None) -> CountsService:
+    return CountsService(stream, root, trigger)

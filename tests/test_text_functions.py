@@ -18,6 +18,7 @@ def test_stop_list_has_81_words():
 
 
 def test_keyword_cases(spark):
+    # Made-up titles for the test, each with its expected keywords.
     rows = [
         ("Mayor's well-known plan", ["mayors", "wellknown", "plan"]),
         ("Café prices up 12%", ["caf", "prices"]),

@@ -28,6 +28,7 @@ def test_topic_tokens_match_sql(spark, data_root, size):
 
 
 def test_tokenizer_keeps_punctuation_and_empty_tokens(spark):
+    # Made-up titles for the test.
     df = spark.createDataFrame([("Red  fox, the fox's den",), (" Lead space",), ("trail  ",)], "title string")
     got = {r.title: r.words_raw for r in topics.topic_tokens(df).collect()}
     assert got["Red  fox, the fox's den"] == ["red", "", "fox,", "the", "fox's", "den"]
@@ -92,6 +93,7 @@ def test_clustering_laws(spark, folder):
 
 
 def test_planted_topics_separate(spark):
+    # Made-up titles for the test: three disjoint vocabularies.
     vocab = [["rocket", "orbit", "launch", "lunar"], ["striker", "goal", "league", "derby"],
              ["harvest", "wheat", "drought", "farmers"]]
     rng = np.random.default_rng(7)
