@@ -94,6 +94,15 @@ class CountsService:
             offsets.append(str(sources[0].get("endOffset")) if sources[0] else None)
         return tuple(offsets)
 
+    def settled(self) -> tuple | None:
+        """The common consumed offset when no query is inside a micro-batch, else None."""
+        if any(q.isActive and q.status.get("isTriggerActive") for q in self.queries.values()):
+            return None
+        offsets = self.consumed()
+        if None in offsets or len(set(offsets)) != 1:
+            return None
+        return offsets
+
     def stop(self) -> None:
         for q in self.queries.values():
             if q.isActive:
