@@ -94,6 +94,25 @@ def clustered_headlines(spark: SparkSession, folder: str) -> DataFrame:
         docs.unpersist()
 
 
+def clustered_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct title with ``_weight`` (its number of rows) and its cluster.
+
+    Rows with the same title share a cluster, so per-cluster sizes and keyword
+    counts are weighted sums over distinct titles; no row is labelled one by one.
+    """
+    docs = topics.documents(_headlines(spark, folder).select("title"))
+    model = fitted_model(spark, docs)
+    if model is None:
+        return spark.createDataFrame([], "title string, _weight double, cluster int")
+    weighted = topics.weighted_titles(docs)
+    return model.transform(weighted).select("title", "_weight", F.col("cluster").cast("int"))
+
+
+def _weighted_keyword_counts(titles: DataFrame) -> DataFrame:
+    words = keywords.explode_keywords(titles, keep=["cluster", "_weight"])
+    return words.groupBy("cluster", "word").agg(F.sum("_weight").cast("bigint").alias("count"))
+
+
 def topic_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Headlines grouped into three topics; up to five examples per topic are kept beside them."""
     clustered = clustered_headlines(spark, folder)
@@ -103,8 +122,9 @@ def topic_clustering(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Headlines per topic cluster."""
-    return topics.cluster_sizes(clustered_headlines(spark, folder))
+    """Headlines per topic cluster: the row counts of its titles, summed."""
+    titles = clustered_titles(spark, folder)
+    return titles.groupBy("cluster").agg(F.sum("_weight").cast("bigint").alias("size"))
 
 
 def cluster_members(spark: SparkSession, folder: str, cluster_id: int = 0) -> DataFrame:
@@ -118,19 +138,18 @@ def cluster_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyword occurrences per topic cluster.  -> cluster, word, count."""
-    clustered = clustered_headlines(spark, folder)
-    return keywords.keyword_counts(clustered, by=["cluster"]).select("cluster", "word", "count")
+    """Keyword occurrences per topic cluster, over all its rows.  -> cluster, word, count."""
+    return _weighted_keyword_counts(clustered_titles(spark, folder))
 
 
 def cluster_summaries(
     spark: SparkSession, folder: str, generators: Sequence[Generator] = ()
 ) -> DataFrame:
     """A keyword summary per topic cluster.  -> cluster, keywords, summary."""
-    clustered = clustered_headlines(spark, folder)
-    counts = keywords.keyword_counts(clustered, by=["cluster"])
+    titles = clustered_titles(spark, folder)
+    counts = _weighted_keyword_counts(titles)
     lists = topk.ranked_keywords(counts, 15, by=["cluster"])
-    clusters = clustered.select("cluster").distinct()
+    clusters = titles.select("cluster").distinct()
     lists = clusters.join(lists, "cluster", "left").select(
         "cluster", F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords")
     )

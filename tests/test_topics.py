@@ -113,3 +113,21 @@ def test_planted_topics_separate(spark):
 def test_empty_corpus_skips_fitting(spark):
     empty = spark.createDataFrame([(None, None)], "source string, title string")
     assert topic_jobs.fitted_model(spark, topics.documents(empty)) is None
+
+
+def test_weighted_cluster_reports_match_labelled_rows(spark, folder):
+    from headline_analytics.operators import keywords
+
+    clustered = topic_jobs.clustered_headlines(spark, folder)
+    sizes = {r.cluster: r.size for r in topics.cluster_sizes(clustered).collect()}
+    assert {r.cluster: r.size for r in topic_jobs.cluster_sizes(spark, folder).collect()} == sizes
+    per_row = Counter(
+        {(r.cluster, r.word): r["count"] for r in keywords.keyword_counts(clustered, by=["cluster"]).collect()}
+    )
+    weighted = Counter({(r.cluster, r.word): r["count"] for r in topic_jobs.cluster_keywords(spark, folder).collect()})
+    assert weighted == per_row
+    summaries = {r.cluster: r for r in topic_jobs.cluster_summaries(spark, folder).collect()}
+    assert set(summaries) == set(sizes)
+    for c, r in summaries.items():
+        top = sorted(((-n, w) for (cl, w), n in per_row.items() if cl == c))[:15]
+        assert r.keywords == [w for _, w in top]
