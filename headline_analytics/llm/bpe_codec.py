@@ -33,7 +33,8 @@ from headline_analytics.llm.frequent_words import frequent_words
 #: How a byte-level pre-tokeniser splits texts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHE_WORDS = 400_000
-_IRREGULAR = re.compile(r" (?:\s|$)|^ ")
+_IRREGULAR = re.compile(r" \s| $|^ ")
+_AT_WORD = re.compile(r" \S")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
 
@@ -60,12 +61,27 @@ class Vocabulary:
             ranks.setdefault(as_bytes("".join(merge.split(" ") if isinstance(merge, str) else merge)), len(ranks))
         self.id_of_rank = np.array([ids[token] for token in ranks], np.int32)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.bytes_of_rank = np.array([len(token) for token in ranks])
         self.merger = tiktoken.Encoding("merges", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.bytes_of_id = {i: token for token, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
 
     def merge(self, text: str) -> np.ndarray:
         return self.id_of_rank[self.merger.encode_ordinary(text)]
 
+    def merge_each(self, units: list[str]) -> Iterator[bytes]:
+        """The ids of each unit, merged in one call.
+
+        Every unit starts with a space that a word follows, so no token crosses
+        from one into the next.
+        """
+        ranks = np.array(self.merger.encode_ordinary("".join(units)), np.int64)
+        unit_ends = np.cumsum([len(unit.encode()) for unit in units])
+        ends = 4 * (np.searchsorted(np.cumsum(self.bytes_of_rank[ranks]), unit_ends) + 1)
+        ids, start = self.id_of_rank[ranks].tobytes(), 0
+        for end in ends.tolist():
+            yield ids[start:end]
+            start = end
+
 
 class Lexicon:
     """A minimal acyclic automaton from words to their ids."""
@@ -74,8 +90,11 @@ class Lexicon:
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.arrays = arrays
-        self.first_edge, self.label, self.target, self.skipped, self.final = (arrays[k] for k in self.FIELDS[:5])
-        self.edges = self.label.tobytes()
+        self.edges = arrays["label"].tobytes()
+        # Views give plain numbers, which single steps read faster than array elements.
+        self.first_edge, self.target, self.skipped, self.final = (
+            memoryview(arrays[k]) for k in ("first_edge", "target", "skipped", "final")
+        )
 
     @classmethod
     def compile(cls, words: dict[bytes, np.ndarray]) -> Lexicon:
@@ -169,22 +188,32 @@ class Encoder:
         special = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
         self.special = re.compile(f"({special})") if special else None
 
-    def _ids(self, unit: str) -> bytes:
-        found = self.lexicon.find(unit.encode())
-        return (self.vocabulary.merge(unit) if found is None else found).astype(np.int32).tobytes()
+    def _learn(self, units: set[str]) -> None:
+        """Cache the ids of units: from the lexicon, or else merged exactly."""
+        unseen = []
+        for unit in units:
+            ids = self.lexicon.find(unit.encode())
+            if ids is not None:
+                self.cache[unit] = ids.tobytes()
+            elif _AT_WORD.match(unit):
+                unseen.append(unit)
+            else:
+                self.cache[unit] = self.vocabulary.merge(unit).tobytes()
+        if unseen:
+            self.cache.update(zip(unseen, self.vocabulary.merge_each(unseen)))
 
     def _ordinary(self, text: str) -> bytes:
         """Ids of a text without special strings, as the bytes of 32-bit numbers."""
         # A pre-token always begins before a space that a word follows.
-        if _IRREGULAR.search(text):
+        if "\0" in text or _IRREGULAR.search(text):
             units = _BEFORE_WORD.split(text)
         else:
-            units = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BEFORE_WORD.split(text)
+            units = text.replace(" ", "\0 ").split("\0")
         missing = set(units).difference(self.cache)
         if len(self.cache) + len(missing) > CACHE_WORDS:
             self.cache.clear()
             missing = set(units)
-        self.cache.update((unit, self._ids(unit)) for unit in missing)
+        self._learn(missing)
         return b"".join(map(self.cache.__getitem__, units))
 
     def encode(self, text: str | None) -> np.ndarray:

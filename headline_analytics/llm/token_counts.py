@@ -29,7 +29,6 @@ from headline_analytics.llm.frequent_words import frequent_words
 
 CACHE_WORDS = 500_000
 SPACE = "▁"  # how pieces write a space
-_IRREGULAR = re.compile(f"^ |  | $|{SPACE}")
 _UNIT = re.compile(" ( *[^ ]*)")
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
@@ -60,10 +59,10 @@ class TokenCounter:
 
     def add(self, words: set[str]) -> None:
         """Learn the lengths of words not known yet."""
-        missing = [word for word in words if word not in self.lengths]
+        missing = list(words.difference(self.lengths))
         if len(self.lengths) + len(missing) > CACHE_WORDS + len(self.known):
             self.lengths = dict(self.known)
-            missing = [word for word in words if word not in self.lengths]
+            missing = list(words.difference(self.lengths))
         ids = self.encoder.encode(missing, num_threads=1) if missing else []
         self.lengths.update(zip(missing, map(len, ids)))
         if "" in words:  # a space that no word follows
@@ -79,7 +78,7 @@ class TokenCounter:
 
     @staticmethod
     def _words(text: str) -> list[str]:
-        if _IRREGULAR.search(text):
+        if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
             return _UNIT.findall(" " + text.replace(SPACE, " "))
         return text.split(" ")
 
