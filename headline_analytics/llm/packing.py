@@ -60,7 +60,8 @@ def pack(documents: DataFrame, length: Column, id_column: str = "doc_id", max_to
     sized = documents.select(F.col(id_column).alias("id"), length.cast("long").alias("length"))
     starts = F.when(F.col("length") > 0, F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(max_tokens).cast("long")))
     parts = sized.select("id", "length", F.explode_outer(starts).alias("start"))
-    sequences = written(parts.select("id", "start", F.least(F.col("length") - F.col("start"), F.lit(max_tokens)).alias("n_tokens")), "sequences")
+    n_tokens = F.when(F.col("start").isNotNull(), F.least(F.col("length") - F.col("start"), F.lit(max_tokens)))
+    sequences = written(parts.select("id", "start", n_tokens.alias("n_tokens")), "sequences")
     histogram = sequences.where("start is not null").groupBy("n_tokens").count().collect()  # at most max_tokens rows
     widths = best_widths({row["n_tokens"]: row["count"] for row in histogram}, n_buckets)
     shards = sum(row["count"] for row in histogram) // _SHARD_ROWS + 1

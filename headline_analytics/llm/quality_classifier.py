@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from headline_analytics.llm.text_hashes import text_blocks, word_hashes
 
@@ -35,7 +36,7 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
-@F.arrow_udf("array<int>")
+@F.arrow_udf(ArrayType(IntegerType()))
 def text_traits(texts: pa.Array) -> pa.Array:
     """The bin of each of ``TRAITS``, numbered across all traits."""
     found = [np.empty((0, len(TRAITS)), np.int32)]
