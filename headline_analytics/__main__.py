@@ -2,6 +2,13 @@
 
     python -m headline_analytics list
     python -m headline_analytics run top_keywords /data/tables /data/out/top_keywords
+
+Two more commands keep running until they are stopped: ``live`` counts the JSON
+Lines files that arrive in a folder and refreshes a snapshot of the counts,
+``ingest`` lands the records of arriving feed documents (Parquet files).
+
+    python -m headline_analytics live /data/landing /data/live
+    python -m headline_analytics ingest /data/fetches /data/ingest
 """
 
 from __future__ import annotations
@@ -11,6 +18,7 @@ import inspect
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from .plans import (
     article_reports,
@@ -22,6 +30,10 @@ from .plans import (
     summary_jobs,
     topic_jobs,
 )
+from .sources.landed import read_headline_stream
+from .streaming.ingest import start_feed_ingest
+from .streaming.service import CountsService
+from .streaming.snapshots import SnapshotRefresher
 
 MODULES = (
     headline_counts,
@@ -48,6 +60,21 @@ def jobs() -> dict:
     return found
 
 
+FETCH_DDL = "fetch_id bigint, feed_id bigint, source string, fetched_at timestamp, payload string"
+
+
+def start_live(spark: SparkSession, landing: str, root: str) -> tuple[CountsService, StreamingQuery]:
+    """Count arriving headlines; results, checkpoints and the snapshot live below ``root``."""
+    service = CountsService(read_headline_stream(spark, landing), f"{root}/counts")
+    return service, SnapshotRefresher(service, f"{root}/snapshot").start(f"{root}/snapshot-clock")
+
+
+def start_ingest(spark: SparkSession, fetches: str, root: str) -> StreamingQuery:
+    """Land the records of arriving feed documents below ``root``."""
+    stream = spark.readStream.schema(FETCH_DDL).parquet(fetches)
+    return start_feed_ingest(stream, f"{root}/landing", f"{root}/failures", f"{root}/checkpoint")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="headline_analytics")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -56,6 +83,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("tables", help="folder holding one Parquet file per table")
     run.add_argument("output", help="folder to write the result to")
+    for command, text in (("live", "count arriving headlines"), ("ingest", "land arriving feeds")):
+        service = sub.add_parser(command, help=text)
+        service.add_argument("incoming", help="folder where files arrive")
+        service.add_argument("root", help="folder for results and checkpoints")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -63,6 +94,13 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(available):
             print(name)
         return 0
+    if args.command in ("live", "ingest"):
+        spark = SparkSession.builder.appName(f"headline-analytics-{args.command}").getOrCreate()
+        if args.command == "live":
+            start_live(spark, args.incoming, args.root)[0].await_completion()
+        else:
+            start_ingest(spark, args.incoming, args.root).awaitTermination()
+        return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = SparkSession.builder.appName(f"headline-analytics-{args.job}").getOrCreate()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,38 +59,37 @@ def fitted_model(spark: SparkSession, docs: DataFrame) -> PipelineModel | None:
     return topics.fit_topics(docs)
 
 
-def save_model(spark: SparkSession, model: PipelineModel) -> str:
-    """Keep a fitted model in a new folder of this run; returns the folder."""
-    path = workspace.run_folder(spark, "topic-model")
+def save_model(spark: SparkSession, model: PipelineModel, path: str | None = None) -> str:
+    """Keep a fitted model in ``path``, or else in a new folder of this run; returns the folder."""
+    path = path or workspace.run_folder(spark, "topic-model")
     model.write().save(path)
     return path
 
 
-def fit_topic_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the topic centres on the headline table and keep the model.  -> cluster, center."""
+def load_model(path: str) -> PipelineModel:
+    """A model kept by :func:`save_model`, for labelling new rows with ``assign_topics``."""
+    return PipelineModel.load(path)
+
+
+def fit_topic_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit the topic centres on the headline table and keep the model in ``model_path``.  -> cluster, center."""
     docs = topics.documents(_headlines(spark, folder).select("title"))
     model = fitted_model(spark, docs)
     if model is None:
         return spark.createDataFrame([], "cluster int, center vector")
-    save_model(spark, model)
+    save_model(spark, model, model_path)
     return topics.centers(spark, model)
 
 
 def clustered_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Every titled headline with its topic cluster.
 
-    The titled rows are read once and kept for both the fit and the labelling;
-    the labelled result is checkpointed, so later reports never refit.
+    The model is fixed once fitted, so rows are labelled as they are read: a
+    report that keeps few of them stores nothing.
     """
-    docs = topics.documents(_headlines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fitted_model(spark, docs)
-        if model is None:
-            return spark.createDataFrame([], CLUSTERED_DDL)
-        workspace.checkpoint_root(spark)
-        return topics.assign_topics(model, docs).checkpoint()
-    finally:
-        docs.unpersist()
+    docs = topics.documents(_headlines(spark, folder))
+    model = fitted_model(spark, docs)
+    return spark.createDataFrame([], CLUSTERED_DDL) if model is None else topics.assign_topics(model, docs)
 
 
 def clustered_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ so column pruning and null-filter pushdown still reach the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -19,6 +22,19 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The result of ``read``, or None when its folder doesn't exist yet.
+
+    Every other failure is raised, so data that can't be read never counts as absent.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

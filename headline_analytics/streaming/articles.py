@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.articles import article_summary, merge_article_summaries
+from ..sources.tables import read_if_written
 
 ARTICLE_DDL = (
     "source string, url string, first_seen timestamp, last_seen timestamp, "
@@ -37,10 +38,9 @@ class ArticleTable:
         return self.spark.createDataFrame([], ARTICLE_DDL)
 
     def _read_folder(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/{name}")
-        except Exception:
-            return None
+        version = "upto bigint" if name == "base" else "batch bigint"
+        reader = self.spark.read.schema(f"{ARTICLE_DDL}, {version}")
+        return read_if_written(lambda: reader.parquet(f"{self.path}/{name}"))
 
     def _base_version(self, before: int | None = None) -> int | None:
         base = self._read_folder("base")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import SNAPSHOT_FORMAT
+from ..sources.tables import read_if_written
 from . import counts, publish
 
 RESULTS = ("by_source", "by_window", "top_words")
@@ -67,12 +68,10 @@ class CountsService:
 
     def by_window(self) -> DataFrame:
         """Windows emitted so far (also registered as the view ``by_window``)."""
-        try:
-            windows = self.spark.read.parquet(self.window_path)
-        except Exception:
-            windows = self.spark.createDataFrame(
-                [], "window_start timestamp, window_end timestamp, count bigint"
-            )
+        schema = "window_start timestamp, window_end timestamp, count bigint"
+        windows = read_if_written(lambda: self.spark.read.schema(schema).parquet(self.window_path))
+        if windows is None:
+            windows = self.spark.createDataFrame([], schema)
         windows.createOrReplaceTempView("by_window")
         return windows
 
