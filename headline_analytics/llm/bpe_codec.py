@@ -32,7 +32,7 @@ from headline_analytics.llm.frequent_words import frequent_words
 
 #: How a byte-level pre-tokeniser splits texts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 _IRREGULAR = re.compile(r" \s| $|^ ")
 _AT_WORD = re.compile(r" \S")
 _BEFORE_WORD = re.compile(r"(?= \S)")

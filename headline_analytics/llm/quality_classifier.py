@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from headline_analytics.llm.intermediate import written
 from headline_analytics.llm.text_hashes import text_blocks, word_hashes
 
 TRAITS = ("length", "symbols", "word_bytes", "stutter", "distinct")
@@ -32,6 +33,7 @@ BINS = 16
 PRIOR_DOCUMENTS = 20.0
 SMOOTHING = 1.0
 KEEP_FROM = 0.5
+BROADCAST_SITES = 100_000
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -113,7 +115,9 @@ def with_quality(rows: DataFrame, labels: DataFrame, traits: DataFrame | None =
     good, n = labels.dropna().agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     share = (good + 1) / (n + 2)
     priors = site_priors(source.select("host", "path", evidence(F.col("traits"), ratios).alias("evidence")), share)
-    priors = priors.select(F.struct("host", "path").alias("site"), "prior")
+    priors = written(priors.select(F.struct("host", "path").alias("site"), "prior"), "site-priors")
+    if priors.count() <= BROADCAST_SITES:  # else both sides are shuffled by site
+        priors = F.broadcast(priors)
     judged = rows.withColumn("evidence", evidence(F.col("traits"), ratios)).withColumn("site", F.struct("host", "path"))
     quality = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("prior")))))
     return judged.join(priors, "site").drop("site").withColumn("quality", quality).withColumn("kept", F.col("quality") >= KEEP_FROM)

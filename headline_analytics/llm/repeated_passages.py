@@ -39,7 +39,8 @@ LENGTH = 100
 GRAM = 24
 _PLACE_BITS = np.uint64(24)
 _PIECE = 1 << 22  # bytes of a very long text handled at once; below 2**24
-_BLOCK_SEGMENTS = 50_000
+_SORTED_AT_ONCE = 200_000  # segments of one task
+_BLOCK_SEGMENTS = 20_000
 _HOT_SEGMENTS = 10_000
 
 
@@ -81,7 +82,7 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
 
 
 def _ranked_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments of each batch; those equal to an earlier one of the batch are marked."""
+    """Segments of all texts, reduced within the task before they are shuffled."""
     for batch in batches:
         ids, hashes = batch.column("id").to_numpy(zero_copy_only=False), batch.column("text_hash").to_numpy(zero_copy_only=False)
         found = []
@@ -89,37 +90,44 @@ def _ranked_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             part = _segments(data, bounds)
             part["text"], part["start"] = part["text"] + first, part["start"] + offset
             found.append(part)
-        if not found:
-            continue
-        rows = {k: np.concatenate([part[k] for part in found]) for k in found[0]}
-        rows["id"], rows["text_hash"] = ids[rows["text"]], hashes[rows["text"]]
-        key = mix(rows["gram"].astype(np.uint64)) + rows["whole"].astype(np.uint64)
-        known = np.zeros(len(key), bool)
-        order = np.lexsort((rows["start"], rows["text_hash"], rows["id"], key))
-        same = key[order][1:] == key[order][:-1]
-        moved = np.zeros(len(key), bool)
-        for column in ("id", "text_hash", "start"):
-            moved[1:] |= rows[column][order][1:] != rows[column][order][:-1]
-        known[order[1:]] = same
-        # Rows equal in id and text give equal positions, which don't repeat each other here.
-        runs = np.flatnonzero(np.append(True, ~same)) if len(key) else np.empty(0, np.int64)
-        shifted = np.add.accumulate(moved)
-        first_shift = np.repeat(shifted[runs], np.diff(np.append(runs, len(key))))
-        known[order] &= shifted != first_shift
-        # Positions already known to repeat need no rank: random ones spread them evenly.
-        gram = np.where(known, key * np.uint64(0x9E3779B97F4A7C15) + rows["id"].astype(np.uint64), rows["gram"])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(gram.astype(np.uint64).view(np.int64)),
-                pa.array(rows["whole"].astype(np.uint64).view(np.int64)),
-                pa.array(rows["id"].astype(np.int64)),
-                pa.array(rows["text_hash"].astype(np.int64)),
-                pa.array(rows["start"].astype(np.int64)),
-                pa.array(rows["n"].astype(np.int32)),
-                pa.array(known),
-            ],
-            ["gram", "whole", "id", "text_hash", "start", "n", "known"],
-        )
+            if sum(len(part["text"]) for part in found) >= _SORTED_AT_ONCE:
+                yield _without_known(found, ids, hashes)
+                found = []
+        if found:
+            yield _without_known(found, ids, hashes)
+
+
+def _without_known(found: list[dict[str, np.ndarray]], ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """The segments as rows; those equal to an earlier one of ``found`` are marked."""
+    rows = {k: np.concatenate([part[k] for part in found]) for k in found[0]}
+    rows["id"], rows["text_hash"] = ids[rows["text"]], hashes[rows["text"]]
+    key = mix(rows["gram"].astype(np.uint64)) + rows["whole"].astype(np.uint64)
+    known = np.zeros(len(key), bool)
+    order = np.lexsort((rows["start"], rows["text_hash"], rows["id"], key))
+    same = key[order][1:] == key[order][:-1]
+    moved = np.zeros(len(key), bool)
+    for column in ("id", "text_hash", "start"):
+        moved[1:] |= rows[column][order][1:] != rows[column][order][:-1]
+    known[order[1:]] = same
+    # Rows equal in id and text give equal positions, which don't repeat each other here.
+    runs = np.flatnonzero(np.append(True, ~same)) if len(key) else np.empty(0, np.int64)
+    shifted = np.add.accumulate(moved)
+    first_shift = np.repeat(shifted[runs], np.diff(np.append(runs, len(key))))
+    known[order] &= shifted != first_shift
+    # Positions already known to repeat need no rank: random ones spread them evenly.
+    gram = np.where(known, key * np.uint64(0x9E3779B97F4A7C15) + rows["id"].astype(np.uint64), rows["gram"])
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(gram.astype(np.uint64).view(np.int64)),
+            pa.array(rows["whole"].astype(np.uint64).view(np.int64)),
+            pa.array(rows["id"].astype(np.int64)),
+            pa.array(rows["text_hash"].astype(np.int64)),
+            pa.array(rows["start"].astype(np.int64)),
+            pa.array(rows["n"].astype(np.int32)),
+            pa.array(known),
+        ],
+        ["gram", "whole", "id", "text_hash", "start", "n", "known"],
+    )
 
 
 def _full_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +135,9 @@ def _full_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = {k: [] for k in ("gram", "part", "id", "text_hash", "start", "strings")}
         ids, hashes = batch.column("id").to_pylist(), batch.column("text_hash").to_pylist()
-        blocks = (
-            (i, block) for at in text_blocks(batch.column("text"), 1) for i, block in [(at.first, at)]
-        )
         segments = batch.column("segments")
-        for i, block in blocks:
+        for block in text_blocks(batch.column("text"), 1):  # one text each
+            i = block.first
             own = segments[i].values
             gram, parts, start, n = (own.field(k).to_numpy(zero_copy_only=False) for k in ("gram", "parts", "start", "n"))
             sums = prefix_sums(block.data)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _R = 0x9E3779B97F4A7C15 | 5  # odd, hence invertible modulo 2**64
 _R_INVERSE = pow(_R, -1, 1 << 64)
 _random = np.random.default_rng(20250301)

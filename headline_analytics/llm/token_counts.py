@@ -27,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from headline_analytics.llm.frequent_words import frequent_words
 
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 SPACE = "▁"  # how pieces write a space
 _UNIT = re.compile(" ( *[^ ]*)")
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
