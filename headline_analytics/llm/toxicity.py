@@ -27,7 +27,7 @@ from headline_analytics.llm.text_hashes import TextBlock, mix, text_blocks, word
 BITS = 20
 MAX_ROWS = 5_000
 EPOCHS = 3
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 3.0, 0.1
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 3.0, 0.1
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
