@@ -38,17 +38,33 @@ def keyword_counts(df: DataFrame, text: str = "title", by: Sequence[str] = ()) -
 def term_document_frequency(df: DataFrame, text: str = "title") -> DataFrame:
     """Per keyword: docs (rows containing it) and count (all occurrences).
 
-    Each row emits its distinct keywords once, each with its number of
-    occurrences in that row, so one partial + final aggregate yields both
-    figures without a distinct aggregate or a per-row shuffle key.
+    The keywords of a row are sorted, so the first of equal ones stands for the
+    row: one partial + final aggregate yields both figures without a distinct
+    aggregate or a per-row shuffle key.
     """
-    kw = df.select(keywords(text).alias("_kw"))
-    per_row = kw.select("_kw", F.explode(F.array_distinct("_kw")).alias("word")).select(
-        "word", F.size(F.filter("_kw", lambda x: x == F.col("word"))).alias("_occ")
+    kw = df.select(F.sort_array(keywords(text)).alias("_kw"))
+    marked = F.transform(
+        "_kw", lambda word, i: F.struct(word.alias("word"), (~F.get("_kw", i - 1).eqNullSafe(word)).alias("first"))
     )
-    return per_row.groupBy("word").agg(
-        F.count("*").alias("docs"),
-        F.sum("_occ").cast("bigint").alias("count"),
+    return kw.select(F.inline(marked)).groupBy("word").agg(
+        F.count_if("first").alias("docs"),
+        F.count("*").alias("count"),
+    )
+
+
+def keyword_companions(df: DataFrame, chosen: Sequence[str], text: str = "title") -> DataFrame:
+    """Rows that hold both a chosen word and another keyword.  -> keyword, companion, headlines.
+
+    ``chosen`` is a short list.  A row counts once per pair and emits its keywords
+    once per chosen word in it; pairs are summed in each task before the shuffle.
+    """
+    words = F.array(*map(F.lit, chosen)).cast("array<string>")
+    kw = df.select(F.array_distinct(keywords(text)).alias("_kw"))
+    pairs = kw.select("_kw", F.explode(F.array_intersect("_kw", words)).alias("keyword")).select(
+        "keyword", F.explode("_kw").alias("companion")
+    )
+    return pairs.filter(F.col("keyword") != F.col("companion")).groupBy("keyword", "companion").agg(
+        F.count("*").alias("headlines")
     )
 
 

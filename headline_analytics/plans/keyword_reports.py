@@ -125,6 +125,24 @@ SELECT * FROM r WHERE rank <= 15
 """
 
 
+def keyword_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each of the top 15 keywords, the headlines it shares with every other keyword."""
+    titles = _titles(spark, folder)
+    top = topk.ranked_keywords(keywords.keyword_counts(titles), 15).first()["keywords"]
+    return keywords.keyword_companions(titles, top)
+
+
+KEYWORD_COMPANIONS_SQL = f"""
+WITH headlines AS (SELECT row_number() OVER () AS doc_id, * FROM headlines),
+{KEYWORD_OCCURRENCES_SQL},
+t AS (SELECT word FROM keyword_occurrences GROUP BY word ORDER BY count(*) DESC, word LIMIT 15),
+d AS (SELECT DISTINCT doc_id, word FROM keyword_occurrences)
+SELECT a.word AS keyword, b.word AS companion, count(*) AS headlines
+FROM t JOIN d a ON a.word = t.word JOIN d b ON b.doc_id = a.doc_id AND b.word <> a.word
+GROUP BY a.word, b.word
+"""
+
+
 def keyword_table(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's top-10 table: rank, Keyword, Mentions."""
     return report.keyword_table(top_keywords(spark, folder), 10)

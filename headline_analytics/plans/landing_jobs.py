@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources import landed, tables, workspace
+from ..sources import archive, landed, tables, workspace
 
 
 def load_landed_headlines(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +44,13 @@ def landed_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     return landed.landed_file_stats(tables.headline_lines(spark, folder))
 
 
+def archive_landed_files(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
+    """Fold landed files into the archive in ``archive_path`` (or a new folder) and read it back."""
+    path = archive_path or workspace.run_folder(spark, "archive")
+    archive.archive_lines(tables.headline_lines(spark, folder), path)
+    return archive.read_archive(spark, path)
+
+
 def land_headline_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land every headline row as JSON Lines in a new folder and read the files back."""
     out = workspace.run_folder(spark, "landed")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators import counts, keywords, snapshot, topk
 from ..operators.summaries import Generator
-from ..sources import snapshots, tables, workspace
+from ..sources import landed, snapshots, tables, workspace
+from . import feed_jobs
 
 
 def snapshot_of(headlines: DataFrame) -> DataFrame:
@@ -35,3 +36,14 @@ def serve_snapshot_summary(
     out = workspace.run_folder(spark, "snapshot")
     snapshots.write_snapshot(snapshot_of(tables.headlines(spark, folder)), out)
     return snapshot.with_summary(snapshots.read_snapshot(spark, out), generators)
+
+
+def feeds_to_dashboard(spark: SparkSession, folder: str, generators: Sequence[Generator] = ()) -> DataFrame:
+    """Rebuild the dashboard's document from fetched feeds: ingest, land, count, publish, summarise."""
+    out = workspace.run_folder(spark, "dashboard")
+    feed_jobs.ingest(tables.feed_payloads(spark, folder), f"{out}/incoming", f"{out}/failed_feeds").unpersist()
+    headlines = tables.read_if_written(lambda: landed.read_headlines(spark, f"{out}/incoming"))
+    if headlines is None:  # no feed had an entry
+        headlines = spark.createDataFrame([], landed.HEADLINE_SCHEMA)
+    snapshots.write_snapshot(snapshot_of(headlines), f"{out}/snapshot")
+    return snapshot.with_summary(snapshots.read_snapshot(spark, f"{out}/snapshot"), generators)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import keywords, summaries, topics, topk
 from ..operators.summaries import Generator
-from ..sources import tables, workspace
+from ..sources import landed, tables, workspace
 
 CLUSTERED_DDL = "source string, title string, url string, ts timestamp, cluster int"
 
@@ -135,6 +135,26 @@ def cluster_examples(spark: SparkSession, folder: str) -> DataFrame:
     return topics.cluster_examples(clustered_headlines(spark, folder))
 
 
+def topic_clustering_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Five example headlines of each topic, cut to 80 characters.  -> cluster, source, title."""
+    return cluster_examples(spark, folder).drop("rank")
+
+
+def label_landed_headlines(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Landed lines with the topic that a kept model gives their titles; nothing is fitted.
+
+    Without ``model_path`` a model is first fitted on the headline table and kept in
+    a new folder.  -> file_name, line_no, source, title, cluster.
+    """
+    lines = landed.load_landed_headlines(tables.headline_lines(spark, folder)).drop("url", "ts")
+    if model_path is None:
+        model = fitted_model(spark, topics.documents(_headlines(spark, folder).select("title")))
+        if model is None:  # no headline has a title, so there are no topics
+            return lines.withColumn("cluster", F.lit(None).cast("int")).limit(0)
+        model_path = save_model(spark, model)
+    return topics.assign_topics(load_model(model_path), lines)
+
+
 def cluster_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword occurrences per topic cluster, over all its rows.  -> cluster, word, count."""
     return _weighted_keyword_counts(clustered_titles(spark, folder))

@@ -31,6 +31,7 @@ JOBS = [
     (keyword_reports.top_keywords_per_hour, keyword_reports.TOP_KEYWORDS_PER_HOUR_SQL),
     (keyword_reports.keyword_table, keyword_reports.KEYWORD_TABLE_SQL),
     (keyword_reports.ranked_keywords, keyword_reports.RANKED_KEYWORDS_SQL),
+    (keyword_reports.keyword_companions, keyword_reports.KEYWORD_COMPANIONS_SQL),
     (keyword_reports.trending_keywords, keyword_reports.TRENDING_KEYWORDS_SQL),
     (article_reports.article_counts, article_reports.ARTICLE_COUNTS_SQL),
     (article_reports.story_lifecycle, article_reports.STORY_LIFECYCLE_SQL),

@@ -48,7 +48,12 @@ def test_rfc822_dates(spark):
         ("1 Jul 2024 10:00:00 EST", dt.datetime(2024, 7, 1, 15, 0, 0)),
         ("Tue, 02 Jul 2024 10:00 EDT", dt.datetime(2024, 7, 2, 14, 0, 0)),
         ("Someday soon", fetched),
-        ("2025-03-09", fetched),
+        ("2025-03-09", dt.datetime(2025, 3, 9)),
+        (" 2025-03-09T10:00:30.5 ", dt.datetime(2025, 3, 9, 10, 0, 30)),
+        ("2025-03-09 10:00:30 +0200", dt.datetime(2025, 3, 9, 8, 0, 30)),
+        ("2025-03-09T10:00-05:00", dt.datetime(2025, 3, 9, 15, 0)),
+        ("2025-03-09T10:00:00z", dt.datetime(2025, 3, 9, 10, 0)),
+        ("2025-13-09", fetched),
         (None, fetched),
     ]
     df = spark.createDataFrame([(p, fetched) for p, _ in cases], "published string, fetched_at timestamp")
