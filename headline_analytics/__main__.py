@@ -32,7 +32,7 @@ from .plans import (
 )
 from .sources.landed import read_headline_stream
 from .streaming.ingest import start_feed_ingest
-from .streaming.service import CountsService
+from .streaming.monitor import LiveMonitor
 from .streaming.snapshots import SnapshotRefresher
 
 MODULES = (
@@ -63,10 +63,10 @@ def jobs() -> dict:
 FETCH_DDL = "fetch_id bigint, feed_id bigint, source string, fetched_at timestamp, payload string"
 
 
-def start_live(spark: SparkSession, landing: str, root: str) -> tuple[CountsService, StreamingQuery]:
+def start_live(spark: SparkSession, landing: str, root: str) -> tuple[LiveMonitor, StreamingQuery]:
     """Count arriving headlines; results, checkpoints and the snapshot live below ``root``."""
-    service = CountsService(read_headline_stream(spark, landing), f"{root}/counts")
-    return service, SnapshotRefresher(service, f"{root}/snapshot").start(f"{root}/snapshot-clock")
+    monitor = LiveMonitor(read_headline_stream(spark, landing), f"{root}/counts")
+    return monitor, SnapshotRefresher(monitor, f"{root}/snapshot").start(f"{root}/snapshot-clock")
 
 
 def start_ingest(spark: SparkSession, fetches: str, root: str) -> StreamingQuery:

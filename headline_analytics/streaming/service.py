@@ -20,8 +20,6 @@ from ..functions.times import SNAPSHOT_FORMAT
 from ..sources.tables import read_if_written
 from . import counts, publish
 
-RESULTS = ("by_source", "by_window", "top_words")
-
 
 class CountsService:
     """Runs the three live counts and exposes their results."""
@@ -81,27 +79,6 @@ class CountsService:
             self.spark, self.words_path, ["word"], "count", "word string, count bigint", name="top_words"
         )
 
-    def consumed(self) -> tuple:
-        """The source offset each query has fully processed (None before its first batch).
-
-        Equal offsets mean the three results reflect the same input, even when
-        one query has run an extra batch without data to advance its watermark.
-        """
-        offsets = []
-        for name in RESULTS:
-            sources = (self.queries[name].lastProgress or {}).get("sources") or [{}]
-            offsets.append(str(sources[0].get("endOffset")) if sources[0] else None)
-        return tuple(offsets)
-
-    def settled(self) -> tuple | None:
-        """The common consumed offset when no query is inside a micro-batch, else None."""
-        if any(q.isActive and q.status.get("isTriggerActive") for q in self.queries.values()):
-            return None
-        offsets = self.consumed()
-        if None in offsets or len(set(offsets)) != 1:
-            return None
-        return offsets
-
     def stop(self) -> None:
         for q in self.queries.values():
             if q.isActive:

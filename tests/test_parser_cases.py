@@ -82,14 +82,14 @@ def test_unreadable_updates_are_an_error(spark, scratch):
 def test_live_counts_follow_a_folder(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    service, clock = start_live(spark, landing, os.path.join(scratch, "live"))
+    monitor, clock = start_live(spark, landing, os.path.join(scratch, "live"))
     try:
         with open(os.path.join(landing, "a.json"), "w") as file:
             file.write('{"source": "s", "title": "harbour opens", "ts": "2025-03-01T10:00:00"}\n')
         until = time.monotonic() + 60
-        while service.by_source().isEmpty() and time.monotonic() < until:
+        while monitor.current().by_source.isEmpty() and time.monotonic() < until:
             time.sleep(0.5)
-        assert [tuple(row) for row in service.by_source().collect()] == [("s", 1)]
+        assert [tuple(row) for row in monitor.current().by_source.collect()] == [("s", 1)]
     finally:
         clock.stop()
-        service.stop()
+        monitor.stop()

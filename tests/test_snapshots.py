@@ -11,6 +11,8 @@ from headline_analytics.functions.summary import NO_SNAPSHOT_SENTENCE
 from headline_analytics.operators import snapshot
 from headline_analytics.plans import headline_counts, keyword_reports, snapshot_jobs
 from headline_analytics.sources import snapshots
+from headline_analytics.streaming.monitor import LiveCounts
+from headline_analytics.streaming.snapshots import SnapshotRefresher
 
 from .oracle import duckdb_rows
 
@@ -78,41 +80,30 @@ def test_writer_replaces_its_previous_version(spark, scratch):
     assert duckdb.sql(f"SELECT count(*) FROM read_json_auto('{path}/*/*.json')").fetchall()[0][0] == 1
 
 
-class _StubService:
-    """Stands in for a running counts service: fixed results and scripted offsets."""
+class _StubMonitor:
+    """Stands in for a running monitor with fixed counts."""
 
-    def __init__(self, spark, offsets, fail=False):
+    def __init__(self, spark, fail=False):
         self.spark = spark
-        self._offsets = list(offsets)
         self._fail = fail
 
-    def settled(self):
-        return self._offsets.pop(0) if self._offsets else None
-
-    def by_source(self):
+    def current(self):
         if self._fail:
             raise RuntimeError("made-up read failure for the test")
-        return self.spark.createDataFrame([("wire", 3)], "source string, count bigint")
-
-    def by_window(self):
-        return self.spark.createDataFrame([], "window_start timestamp, window_end timestamp, count bigint")
-
-    def top_words(self):
-        return self.spark.createDataFrame([("harbour", 2)], "word string, count bigint")
+        return LiveCounts(
+            self.spark.createDataFrame([("wire", 3)], "source string, count bigint"),
+            self.spark.createDataFrame([], "window_start timestamp, window_end timestamp, count bigint"),
+            self.spark.createDataFrame([("harbour", 2)], "word string, count bigint"),
+        )
 
 
-def test_refresher_publishes_only_settled_consistent_reads(spark, scratch):
-    from headline_analytics.streaming.snapshots import SnapshotRefresher
-
+def test_refresher_skips_a_failed_refresh_and_goes_on(spark, scratch):
     path = os.path.join(scratch, "snap")
-    busy = SnapshotRefresher(_StubService(spark, [None]), path)
-    assert busy.refresh() is False and busy.skipped == 1
-    moved = SnapshotRefresher(_StubService(spark, [("1",) * 3, ("2",) * 3]), path)
-    assert moved.refresh() is False and moved.skipped == 1
-    failing = SnapshotRefresher(_StubService(spark, [("1",) * 3, ("1",) * 3], fail=True), path)
-    assert failing.refresh() is False and failing.skipped == 1
-    steady = SnapshotRefresher(_StubService(spark, [("3",) * 3, ("3",) * 3]), path)
-    assert steady.refresh() is True and steady.published == 1
-    r = snapshots.read_snapshot(spark, path).collect()[0]
+    refresher = SnapshotRefresher(_StubMonitor(spark, fail=True), path)
+    assert refresher.refresh() is False and (refresher.published, refresher.skipped) == (0, 1)
+    assert snapshots.read_snapshot(spark, path).first().updated_at is None
+    refresher.monitor = _StubMonitor(spark)
+    assert refresher.refresh() is True and (refresher.published, refresher.skipped) == (1, 1)
+    r = snapshots.read_snapshot(spark, path).first()
     assert [(s.source, s["count"]) for s in r.by_source] == [("wire", 3)]
     assert [(w.word, w["count"]) for w in r.top_words] == [("harbour", 2)]
