@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from headline_analytics.llm.intermediate import written
 
 FANOUT = 8
-_BLOCK = FANOUT**5
+_BLOCK = FANOUT**3
 
 
 def record_digest(*fields: Column) -> Column:
@@ -115,7 +115,7 @@ def manifest(documents: DataFrame, leaf: Column, tree: Column, id_column: str =
     """
     name = F.coalesce(F.concat(F.lit("="), tree.cast("string")), F.lit(""))  # never null, in the same order
     leaves = documents.select(name.alias("tree"), F.col(id_column).alias("id"), leaf.alias("digest"), F.struct(F.lit(0), *(c.alias(n) for n, c in also.items())).alias("also"))
-    levels = _levels(_numbered(leaves, "id", "digest"))
+    levels = _levels(_numbered(written(leaves, "manifest-records"), "id", "digest"))  # written, as range partitions read their input twice
     subroots = _tops(levels).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     upper = _levels(_numbered(subroots, "name"))
     no_path = F.array().cast("array<struct<before string, after string>>")
