@@ -15,12 +15,10 @@ the text column is read.
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import sentencepiece
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -83,17 +81,6 @@ class TokenCounter:
         return text.split(" ")
 
 
-_counters: dict[str, TokenCounter] = {}
-
-
-def _counter(run: str, shared: Broadcast) -> TokenCounter:
-    """The counter of a run; a worker keeps it, with its cache, for later tasks."""
-    if run not in _counters:
-        _counters.clear()
-        _counters[run] = TokenCounter(*shared.value)
-    return _counters[run]
-
-
 def token_counter(documents: DataFrame, model_file: str, text_column: str = "text") -> Callable[[str], Column]:
     """A column function that gives the number of tokens of a text column.
 
@@ -103,14 +90,15 @@ def token_counter(documents: DataFrame, model_file: str, text_column: str = "tex
         model = file.read()
     local = TokenCounter(model, splits_at_spaces(model), {})
     local.add(set(frequent_words(documents, text_column)) if local.by_word else set())
-    shared, run = documents.sparkSession.sparkContext.broadcast((model, local.by_word, local.lengths)), uuid.uuid4().hex
+    shared = documents.sparkSession.sparkContext.broadcast((model, local.by_word, local.lengths))
 
     @F.arrow_udf("long")
-    def n_tokens(texts: pa.Array) -> pa.Array:
-        counter = _counter(run, shared)
-        counts: list[int] = []
-        for at in range(0, len(texts), 256):
-            counts += counter.count(texts[at : at + 256].to_pylist())
-        return pa.array(counts, pa.int64())
+    def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = TokenCounter(*shared.value)  # for one task, so that its cache ends with it
+        for texts in batches:
+            counts: list[int] = []
+            for at in range(0, len(texts), 256):
+                counts += counter.count(texts[at : at + 256].to_pylist())
+            yield pa.array(counts, pa.int64())
 
     return n_tokens
