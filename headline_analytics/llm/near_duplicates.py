@@ -46,6 +46,7 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 SKETCH = 48
 BLOCK_SHINGLES = 4_000_000
+BROADCAST_MEMBERS = 200_000
 LEAF = 8
 _WORD_WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -293,6 +294,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         .withColumn("entry", F.col("sketch")[0])
         .select("set_print", "cluster", "id", "text_hash", "n_shingles", _block("entry", "set_print").alias("block"))
     )
+    members = written(members, "near-duplicate-members")
+    if members.count() <= BROADCAST_MEMBERS:  # few enough to leave all other texts where they are
+        members = F.broadcast(members)
     keyed = texts.withColumn("id", F.coalesce("id", F.lit(2**63 - 1)))
     blocks = written(keyed.join(members, ["id", "text_hash"]).select("cluster", "block", "set_print", "n_shingles", "text"), "near-duplicate-texts")
     joined = written(blocks.groupBy("cluster", "block").applyInArrow(_join_block, _JOINED), "near-duplicate-links")

@@ -102,19 +102,17 @@ def site_priors(judged: DataFrame, share: float) -> DataFrame:
     return joined.select("host", "path", ((F.col("good") + PRIOR_DOCUMENTS * of_host) / (F.col("n") + PRIOR_DOCUMENTS)).alias("prior"))
 
 
-def with_quality(rows: DataFrame, labels: DataFrame, traits: DataFrame | None = None) -> DataFrame:
+def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """``rows`` with ``evidence``, ``prior``, ``quality`` (0 to 1) and ``kept``.
 
-    ``rows`` has the columns id, host, path and traits; ``labels`` has id and
-    label (1 for good).  ``traits`` may name a stored copy of these columns that
-    statistics read instead.
+    ``rows`` has the columns id, host, path and traits, and is read several times;
+    ``labels`` has id and label (1 for good).
     """
-    source = rows if traits is None else traits
     labels = labels.select(F.col("id"), F.col("label").cast("int").alias("label"))
-    ratios = fit_evidence(source.select("id", "traits"), labels)
+    ratios = fit_evidence(rows.select("id", "traits"), labels)
     good, n = labels.dropna().agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     share = (good + 1) / (n + 2)
-    priors = site_priors(source.select("host", "path", evidence(F.col("traits"), ratios).alias("evidence")), share)
+    priors = site_priors(rows.select("host", "path", evidence(F.col("traits"), ratios).alias("evidence")), share)
     priors = written(priors.select(F.struct("host", "path").alias("site"), "prior"), "site-priors")
     if priors.count() <= BROADCAST_SITES:  # else both sides are shuffled by site
         priors = F.broadcast(priors)
