@@ -23,8 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_folder: str) -
         row, F.col("doc_id").alias("id"), F.col("source").alias("host"), F.col("lang").alias("path"), quality_classifier.text_traits("text").alias("traits")
     )
     labels = spark.read.parquet(f"{tables_folder}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    stored = written(rows.drop("row"), "document-traits")
-    return quality_classifier.with_quality(rows, labels, stored).where("kept").select("row.*")
+    return quality_classifier.with_quality(written(rows, "document-traits"), labels).where("kept").select("row.*")
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
