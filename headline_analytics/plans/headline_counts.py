@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import counts, keywords, report
+from ..operators import counts, keywords, late, report
 from ..sources import tables
-from .sql_text import KEYWORD_OCCURRENCES_SQL
+from .sql_text import KEYWORD_OCCURRENCES_SQL, LIVE_WINDOWS_SQL
 
 
 def source_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +97,17 @@ def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CORPUS_SIZE_SQL = "SELECT count(*) AS rows, count(title) AS titled FROM headlines"
+
+
+def watermark_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing hour: its rows, and how many of them the live hourly counts drop as late."""
+    return late.dropped_rows(tables.headlines(spark, folder).select("ts", "landed_at"))
+
+
+WATERMARK_DROPPED_ROWS_SQL = f"""
+WITH {LIVE_WINDOWS_SQL}
+SELECT late.batch_hour, count(*) AS rows,
+       count(*) FILTER (WHERE ts IS NOT NULL AND late_wm IS NOT NULL
+                          AND date_trunc('hour', ts) + INTERVAL 1 HOUR <= late_wm) AS dropped
+FROM batched JOIN late USING (b) GROUP BY late.batch_hour
+"""

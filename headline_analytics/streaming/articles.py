@@ -1,26 +1,18 @@
 """A durable article table upserted by every micro-batch of sightings.
 
-The table is kept as merge-on-read Parquet under one folder:
-
-* ``updates/batch=<b>``: the article summary of micro-batch ``b`` (first and
-  last landing, sightings, latest title and ts per article).  Batch ``b``
-  overwrites its own folder, so a replayed batch leaves the table unchanged.
-* ``base/upto=<b>``: a compacted table holding every update up to ``b``,
-  written every ``compact_every`` batches.
-
-Reading merges the newest base with the updates after it in one hash
-aggregate keyed by article; each micro-batch only writes its own summary, so
-the cost of an upsert follows the batch, not the table.
+Each batch writes the summary of its own articles (first and last landing,
+sightings, latest title and ts); reading merges the summaries of all batches in one
+hash aggregate keyed by article.  So the cost of an upsert follows the batch, not the
+table, and a replayed batch leaves the table unchanged (see ``batches``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.articles import article_summary, merge_article_summaries
-from ..sources.tables import read_if_written
+from .batches import BatchTable, start_batches
 
 ARTICLE_DDL = (
     "source string, url string, first_seen timestamp, last_seen timestamp, "
@@ -29,66 +21,24 @@ ARTICLE_DDL = (
 
 
 class ArticleTable:
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 100):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.compact_every = compact_every
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], ARTICLE_DDL)
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 100):
+        self._none = spark.createDataFrame([], ARTICLE_DDL)
+        self._batches = BatchTable(spark, path, ARTICLE_DDL, self._merged, fold_every)
 
-    def _read_folder(self, name: str) -> DataFrame | None:
-        version = "upto bigint" if name == "base" else "batch bigint"
-        reader = self.spark.read.schema(f"{ARTICLE_DDL}, {version}")
-        return read_if_written(lambda: reader.parquet(f"{self.path}/{name}"))
+    def _merged(self, summaries: DataFrame) -> DataFrame:
+        return merge_article_summaries(self._none, summaries)
 
-    def _base_version(self, before: int | None = None) -> int | None:
-        base = self._read_folder("base")
-        if base is None:
-            return None
-        if before is not None:
-            base = base.filter(F.col("upto") < before)
-        return base.agg(F.max("upto")).first()[0]
-
-    def read(self, upto: int | None = None) -> DataFrame:
-        """The article table after all batches (or after batch ``upto``)."""
-        version = self._base_version(None if upto is None else upto + 1)
-        parts = []
-        if version is not None:
-            parts.append(self._read_folder("base").filter(F.col("upto") == version).drop("upto"))
-        updates = self._read_folder("updates")
-        if updates is not None:
-            newer = updates
-            if version is not None:
-                newer = newer.filter(F.col("batch") > version)
-            if upto is not None:
-                newer = newer.filter(F.col("batch") <= upto)
-            parts.append(newer.drop("batch"))
-        if not parts:
-            return self._empty()
-        merged = self._empty()
-        for p in parts:
-            merged = merged.unionByName(p)
-        return merge_article_summaries(self._empty(), merged)
+    def read(self) -> DataFrame:
+        """The article table after the last finished batch."""
+        return self._merged(self._batches.snapshot())
 
     def upsert(self, sightings: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of sightings."""
-        article_summary(sightings).write.mode("overwrite").parquet(f"{self.path}/updates/batch={batch_id}")
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def compact(self, upto: int) -> None:
-        """Fold every update up to ``upto`` into a new base version."""
-        self.read(upto).write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}")
+        self._batches.add(article_summary(sightings), batch_id)
 
 
 def start_article_upserts(
     stream: DataFrame, table: ArticleTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Upsert every micro-batch of the sighting stream into ``table``."""
-    writer = (
-        stream.writeStream.queryName("article_upserts")
-        .foreachBatch(table.upsert)
-        .option("checkpointLocation", checkpoint)
-    )
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_batches(stream, table.upsert, checkpoint, "article_upserts", trigger)

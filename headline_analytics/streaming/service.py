@@ -1,13 +1,10 @@
 """The live counts service: three queries from one stream definition.
 
-``by_source`` is a complete-mode count kept as an in-memory table (one row per
-source).  ``top_words`` covers the whole vocabulary, so it is never gathered on
-the driver: every micro-batch writes the words whose totals changed, and the
-table is read back as each word's latest total.  ``by_window`` is the
-watermarked hourly count appended to a durable Parquet sink (exactly-once
-across restarts).  All three are exposed as views of those names.  Each query
-keeps its own checkpoint under one root, so a restart resumes all three
-without recounting.  If any query fails, the service stops the others.
+``by_source`` and ``top_words`` are running counts to which every micro-batch adds
+its own; ``by_window`` is the watermarked hourly count, appended as windows close.
+All three are views of those names that are current after every batch.  Each query
+keeps its own checkpoint under one root, so a restart resumes all three without
+recounting.  If any query fails, the service stops the others.
 """
 
 from __future__ import annotations
@@ -17,68 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import SNAPSHOT_FORMAT
-from ..sources.tables import read_if_written
+from ..operators.counts import source_counts
+from ..operators.keywords import keyword_counts
 from . import counts, publish
 
 
 class CountsService:
     """Runs the three live counts and exposes their results."""
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        root: str,
-        trigger: dict | None = None,
-    ):
+    def __init__(self, stream: DataFrame, root: str, trigger: dict | None = None):
         self.spark: SparkSession = stream.sparkSession
-        self.root = root.rstrip("/")
-        self.window_path = f"{self.root}/by_window/data"
-        self.words_path = f"{self.root}/top_words/data"
+        root = root.rstrip("/")
+        places = {name: (name, f"{root}/{name}/data", f"{root}/{name}/checkpoint", trigger) for name in ("by_source", "by_window", "top_words")}
         self.queries: dict[str, StreamingQuery] = {}
         try:
-            self.queries["by_source"] = publish.publish_memory(
-                counts.stream_source_counts(stream),
-                "by_source",
-                "complete",
-                f"{self.root}/by_source/checkpoint",
-                trigger,
-            )
-            self.queries["by_window"] = publish.append_files(
-                counts.stream_window_counts(stream),
-                self.window_path,
-                f"{self.root}/by_window/checkpoint",
-                trigger,
-                name="by_window_sink",
-            )
-            self.queries["top_words"] = publish.publish_increments(
-                counts.stream_keyword_counts(stream),
-                "top_words_updates",
-                self.words_path,
-                f"{self.root}/top_words/checkpoint",
-                trigger,
-            )
+            self.queries["by_source"] = publish.publish_counts(stream.select("source"), source_counts, "source", *places["by_source"])
+            self.queries["by_window"] = publish.publish_closed(counts.stream_window_counts(stream), counts.WINDOW_DDL, *places["by_window"])
+            self.queries["top_words"] = publish.publish_counts(stream.select("title"), keyword_counts, "word", *places["top_words"])
         except Exception:
             self.stop()
             raise
 
-    def by_source(self) -> DataFrame:
-        return self.spark.table("by_source")
-
-    def by_window(self) -> DataFrame:
-        """Windows emitted so far (also registered as the view ``by_window``)."""
-        schema = "window_start timestamp, window_end timestamp, count bigint"
-        windows = read_if_written(lambda: self.spark.read.schema(schema).parquet(self.window_path))
-        if windows is None:
-            windows = self.spark.createDataFrame([], schema)
-        windows.createOrReplaceTempView("by_window")
-        return windows
-
-    def top_words(self) -> DataFrame:
-        """Every keyword's current total (also registered as the view ``top_words``)."""
-        return publish.read_increments(
-            self.spark, self.words_path, ["word"], "count", "word string, count bigint", name="top_words"
-        )
-
     def stop(self) -> None:
         for q in self.queries.values():
             if q.isActive:
@@ -98,13 +54,13 @@ class CountsService:
 
     def results(self) -> DataFrame:
         """The three results in one table: result, label, count."""
-        src = self.by_source().select(F.lit("by_source").alias("result"), F.col("source").alias("label"), "count")
-        win = self.by_window().select(
+        src = self.spark.table("by_source").select(F.lit("by_source").alias("result"), F.col("source").alias("label"), "count")
+        win = self.spark.table("by_window").select(
             F.lit("by_window").alias("result"),
             F.date_format("window_start", SNAPSHOT_FORMAT).alias("label"),
             "count",
         )
-        words = self.top_words().select(F.lit("top_words").alias("result"), F.col("word").alias("label"), "count")
+        words = self.spark.table("top_words").select(F.lit("top_words").alias("result"), F.col("word").alias("label"), "count")
         return src.unionByName(win).unionByName(words)
 
 
