@@ -17,7 +17,7 @@ Components become ``floor(SCALE * x)``.  Vectors that are null or hold null or
 non-finite components take no part; vectors of different lengths aren't compared.
 Ties go to the smaller id.  All rows that share a query's id count as the query
 itself; other rows with equal ids each count.  Rows with a null id take no part.
-Totals must fit 64 bits.
+Components and totals must fit 64 bits.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from headline_analytics.llm.intermediate import written
 SCALE = 1024
 PARTS = 2
 BLOCK_BYTES = 1 << 20
+_BLOCKS_PER_SHARD = 16
 _EXACT = 2.0**53  # sums of whole numbers below it are exact in floating point
 
 
@@ -66,11 +67,27 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _BLOCK = "block string, size int, ids array<long>, vectors binary"
 
 
-def _totals(parts: list[np.ndarray], queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact totals of all pairs of two blocks."""
-    if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1] < _EXACT:
-        return sum(parts).astype(np.int64)
-    return (queries.astype(object) @ vectors.T.astype(object)).astype(np.int64)
+class _Scores:
+    """Scores of all pairs of two blocks: by slice at once, exact totals for chosen pairs only."""
+
+    def __init__(self, queries: np.ndarray, vectors: np.ndarray):
+        self.parts = [q @ v.T for q, v in zip(np.array_split(queries, PARTS, 1), np.array_split(vectors, PARTS, 1))]
+        largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
+        self.exact = largest < _EXACT
+        # Rounding can lower a slice's score by less than this.
+        self.slack = 0.0 if self.exact else 2 * largest * (queries.shape[1] + 1) / _EXACT
+        self.whole = None if self.exact else (queries.astype(np.int64), vectors.astype(np.int64))
+
+    def totals(self, query: int, chosen: np.ndarray) -> np.ndarray:
+        if self.exact:
+            return sum(part[query, chosen] for part in self.parts).astype(np.int64)
+        queries, vectors = self.whole  # sums wrap around, so a total that fits 64 bits is right
+        return vectors[chosen] @ queries[query]
+
+    def sufficient(self, query: int, able: np.ndarray, cutoff: int) -> np.ndarray:
+        """Of ``able``, the entries with a slice that reaches its share of the cutoff."""
+        share = cutoff / PARTS - self.slack
+        return able[np.logical_or.reduce([part[query, able] >= share for part in self.parts])]
 
 
 def _matrix(row: dict, prefix: str) -> np.ndarray:
@@ -88,31 +105,34 @@ def _scored(k: int):
                 q_ids, ids = np.array(row["q_ids"], np.int64), np.array(row["ids"], np.int64)
                 order = np.argsort(ids, kind="stable")
                 ids, vectors = ids[order], vectors[order]
-                parts = [q @ v.T for q, v in zip(np.array_split(queries, PARTS, 1), np.array_split(vectors, PARTS, 1))]
-                totals = _totals(parts, queries, vectors)
+                scores = _Scores(queries, vectors)
                 other = q_ids[:, None] != ids[None, :]
                 cutoffs = row.get("cutoffs")
                 found = [np.empty((3, 0), np.int64)]
                 for j in range(len(q_ids)):
                     able = np.flatnonzero(other[j])
                     if cutoffs is None:
-                        best = [able[np.argpartition(-part[j][able], k - 1)[:k]] if len(able) > k else able for part in parts]
+                        best = [able[np.argpartition(-part[j][able], k - 1)[:k]] if len(able) > k else able for part in scores.parts]
                         chosen = np.unique(np.concatenate(best))
+                        totals = scores.totals(j, chosen)
                     else:
                         if cutoffs[j] is not None:
-                            sufficient = np.logical_or.reduce([part[j][able] * PARTS >= cutoffs[j] for part in parts])
-                            able = able[sufficient]
-                            able = able[totals[j][able] >= cutoffs[j]]
-                        chosen = able[np.argsort(-totals[j][able], kind="stable")[:k]]
-                    found.append(np.stack([np.full(len(chosen), q_ids[j]), ids[chosen], totals[j][chosen]]))
+                            able = scores.sufficient(j, able, cutoffs[j])
+                        totals = scores.totals(j, able)
+                        first = np.lexsort((ids[able], ~totals))[:k]  # ~x falls as x rises, for every x
+                        chosen, totals = able[first], totals[first]
+                    found.append(np.stack([np.full(len(chosen), q_ids[j]), ids[chosen], totals]))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["query_id", "vec_id", "score"])
 
     return entries
 
 
-def _pairs(candidates: DataFrame, queries: DataFrame) -> DataFrame:
-    renamed = queries.withColumnsRenamed({"block": "q_block", "ids": "q_ids", "vectors": "q_vectors", "size": "q_size"})
-    return candidates.join(renamed, F.col("size") == F.col("q_size")).drop("q_size")
+def _pairs(candidates: DataFrame, queries: DataFrame, shards: int) -> DataFrame:
+    """Every block of queries with every block of candidates, dealt over ``shards`` keys for each vector length."""
+    renamed = queries.withColumnsRenamed({"block": "q_block", "ids": "q_ids", "vectors": "q_vectors"})
+    renamed = renamed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    dealt = candidates.withColumn("shard", F.pmod(F.hash("block"), F.lit(shards)))
+    return dealt.join(renamed, ["size", "shard"]).drop("shard")
 
 
 def _best(entries: DataFrame, k: int) -> DataFrame:
@@ -127,13 +147,13 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: st
     # Repeated query rows would give each of their entries twice.
     asked = rows.where("is_query").groupBy("id").agg(F.min("vector").alias("vector"))
     queries = written(asked.mapInArrow(_blocks, _BLOCK), "query-blocks")
-    entry = "query_id long, vec_id long, score long"
-    gathered = _pairs(candidates, queries).mapInArrow(_scored(k), entry)
+    entry, shards = "query_id long, vec_id long, score long", candidates.count() // _BLOCKS_PER_SHARD + 1
+    gathered = _pairs(candidates, queries, shards).mapInArrow(_scored(k), entry)
     cutoffs = _best(gathered, k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff"))
     places = queries.select("block", F.posexplode("ids").alias("place", "query_id"))
     by_block = (
         places.join(cutoffs, "query_id", "left").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "cutoff"))).alias("c"))
     )
     queries = queries.join(written(by_block.select("block", F.col("c.cutoff").alias("cutoffs")), "query-cutoffs"), "block")
-    resolved = _pairs(candidates, queries).mapInArrow(_scored(k), entry)
+    resolved = _pairs(candidates, queries, shards).mapInArrow(_scored(k), entry)
     return _best(resolved, k).select("query_id", "rank", "vec_id", "score")

@@ -82,6 +82,17 @@ def test_top_k_matches_all_scores(spark, monkeypatch, large):
     assert sorted(map(tuple, found.collect())) == sorted(_nearest(rows, 4))
 
 
+def test_top_k_of_totals_near_64_bits(spark, monkeypatch):
+    """Large whole numbers that floating point would round, with many totals close to the cutoff."""
+    monkeypatch.setattr(vector_search, "BLOCK_BYTES", 400)
+    make = random.Random(6)
+    rows = [(i, [(make.choice([1, 1, 1, -1]) * (2**29 - make.getrandbits(9))) / 1024 for _ in range(8)]) for i in range(90)]
+    found = vector_search.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3), F.col("vec_id") % 5 == 0, 4)
+    expected = sorted(_nearest(rows, 4))
+    assert max(abs(score) for *_, score in expected) > 2**60
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_top_k_with_few_or_no_rows(spark):
     vectors = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 0.5])], "vec_id long, embedding array<float>")
     found = vector_search.exact_top_k(vectors, F.col("vec_id") == 0)
