@@ -112,8 +112,19 @@ def _weighted_keyword_counts(titles: DataFrame) -> DataFrame:
 
 
 def topic_clustering(spark: SparkSession, folder: str) -> DataFrame:
-    """Headlines grouped into three topics; up to five examples per topic are kept beside them."""
-    clustered = clustered_headlines(spark, folder)
+    """Headlines grouped into three topics; up to five examples per topic are kept beside them.
+
+    The table is read once: its titled rows are stored, and the fit, the labels and
+    the examples read those.
+    """
+    docs = topics.documents(_headlines(spark, folder))
+    stored = workspace.run_folder(spark, "titled-headlines")
+    docs.write.parquet(stored)
+    docs = spark.read.schema(docs.schema).parquet(stored)
+    model = fitted_model(spark, docs)
+    if model is None:
+        return spark.createDataFrame([], CLUSTERED_DDL)
+    clustered = topics.assign_topics(model, docs)
     examples = workspace.run_folder(spark, "topic-examples")
     topics.cluster_examples(clustered).write.parquet(examples)
     return clustered

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import SNAPSHOT_FORMAT
-from ..operators.counts import source_counts
-from ..operators.keywords import keyword_counts
+from ..operators.keywords import explode_keywords
 from . import counts, publish
 
 
@@ -28,9 +27,9 @@ class CountsService:
         places = {name: (name, f"{root}/{name}/data", f"{root}/{name}/checkpoint", trigger) for name in ("by_source", "by_window", "top_words")}
         self.queries: dict[str, StreamingQuery] = {}
         try:
-            self.queries["by_source"] = publish.publish_counts(stream.select("source"), source_counts, "source", *places["by_source"])
+            self.queries["by_source"] = publish.publish_counts(stream.select("source"), "source", *places["by_source"])
             self.queries["by_window"] = publish.publish_closed(counts.stream_window_counts(stream), counts.WINDOW_DDL, *places["by_window"])
-            self.queries["top_words"] = publish.publish_counts(stream.select("title"), keyword_counts, "word", *places["top_words"])
+            self.queries["top_words"] = publish.publish_counts(explode_keywords(stream), "word", *places["top_words"])
         except Exception:
             self.stop()
             raise
