@@ -21,7 +21,7 @@ ARTICLE_DDL = (
 
 
 class ArticleTable:
-    def __init__(self, spark: SparkSession, path: str, fold_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 200):
         self._none = spark.createDataFrame([], ARTICLE_DDL)
         self._batches = BatchTable(spark, path, ARTICLE_DDL, self._merged, fold_every)
 
