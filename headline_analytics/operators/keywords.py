@@ -35,6 +35,22 @@ def keyword_counts(df: DataFrame, text: str = "title", by: Sequence[str] = ()) -
     return explode_keywords(df, text, keep=by).groupBy(*by, "word").count()
 
 
+def source_similarity(counts: DataFrame) -> DataFrame:
+    """Cosine of the keyword counts (source, word, count) of each pair of sources that share a word.
+
+    The null source is left out.  -> source_a, source_b, shared, similarity.
+    """
+    counted = counts.where("source IS NOT NULL").select("source", "word", F.col("count").cast("double").alias("n"))
+    lengths = counted.groupBy("source").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("length"))
+    a = counted.toDF("source_a", "word", "n_a")
+    b = counted.toDF("source_b", "word", "n_b")
+    pairs = a.join(b, "word").where("source_a < source_b").groupBy("source_a", "source_b")
+    shared = pairs.agg(F.count("*").alias("shared"), F.sum(F.col("n_a") * F.col("n_b")).alias("product"))
+    measured = shared.join(lengths.toDF("source_a", "length_a"), "source_a").join(lengths.toDF("source_b", "length_b"), "source_b")
+    cosine = F.col("product") / (F.col("length_a") * F.col("length_b"))
+    return measured.select("source_a", "source_b", "shared", F.least(cosine, F.lit(1.0)).alias("similarity"))
+
+
 def term_document_frequency(df: DataFrame, text: str = "title") -> DataFrame:
     """Per keyword: docs (rows containing it) and count (all occurrences).
 

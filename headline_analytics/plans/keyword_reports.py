@@ -39,6 +39,27 @@ SELECT source, word, count(*) AS count FROM keyword_occurrences GROUP BY source,
 """
 
 
+def source_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike the vocabulary of each pair of sources is, to tell who covers the same stories.
+
+    Sources meet on the words they share, so a pair without any is left out; there
+    are few sources, however many headlines they have.  -> source_a, source_b, shared, similarity.
+    """
+    return keywords.source_similarity(keyword_counts_by_source(spark, folder))
+
+
+SOURCE_SIMILARITY_SQL = f"""
+WITH {KEYWORD_OCCURRENCES_SQL},
+counted AS (SELECT source, word, count(*) AS n FROM keyword_occurrences WHERE source IS NOT NULL GROUP BY source, word),
+lengths AS (SELECT source, sqrt(sum(n * n)) AS length FROM counted GROUP BY source)
+SELECT a.source AS source_a, b.source AS source_b, count(*) AS shared,
+       least(sum(a.n * b.n) / (any_value(la.length) * any_value(lb.length)), 1.0) AS similarity
+FROM counted a JOIN counted b ON a.word = b.word AND a.source < b.source
+JOIN lengths la ON la.source = a.source JOIN lengths lb ON lb.source = b.source
+GROUP BY a.source, b.source
+"""
+
+
 def keyword_source_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Per keyword: how many sources use it and how often it occurs overall."""
     return keywords.keyword_source_spread(_titles(spark, folder, "source"))
