@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import counts, keywords, late, report
-from ..sources import tables
+from ..sources import tables, workspace
+from ..streaming.publish import window_table
 from .sql_text import KEYWORD_OCCURRENCES_SQL, LIVE_WINDOWS_SQL
 
 
@@ -111,3 +112,31 @@ SELECT late.batch_hour, count(*) AS rows,
                           AND date_trunc('hour', ts) + INTERVAL 1 HOUR <= late_wm) AS dropped
 FROM batched JOIN late USING (b) GROUP BY late.batch_hour
 """
+
+
+def correct_live_windows(spark: SparkSession, folder: str, windows_path: str | None = None) -> DataFrame:
+    """Recount all landed headlines per hour and correct the stored live counts of closed hours.
+
+    ``windows_path`` is the folder in which the live hourly counts are kept; without
+    one, the counts that they emit are first stored in a new folder.  Run it when the
+    live counts have taken in all landed files; a second run changes nothing.
+    """
+    hours = late.recounted_windows(tables.headlines(spark, folder).select("ts", "landed_at"))
+    kept = workspace.run_folder(spark, "recounted-hours")
+    hours.write.parquet(kept)
+    hours = spark.read.schema(hours.schema).parquet(kept)
+    stored = window_table(spark, windows_path or workspace.run_folder(spark, "live-hours"))
+    if windows_path is None:
+        stored.add(hours.where("live_count > 0").drop("count").withColumnRenamed("live_count", "count"), 0)
+    stored.correct(hours.where("closed"), "count")
+    return hours
+
+
+CORRECT_LIVE_WINDOWS_SQL = f"""
+WITH {LIVE_WINDOWS_SQL},
+live AS (SELECT window_start, count(*) AS live_count FROM kept GROUP BY window_start),
+recount AS ({HOURLY_WINDOW_COUNTS_SQL})
+SELECT window_start, window_end, count, CASE WHEN window_end <= wm THEN coalesce(live_count, 0) ELSE 0 END AS live_count,
+       window_end <= wm AS closed
+FROM recount LEFT JOIN live USING (window_start) CROSS JOIN closing
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.summary import FALLBACK_TEMPLATE, NO_DATA_SENTENCE, PROMPT_TEMPLATE, fallback_summary
-from ..operators import keywords, summaries, topk
+from ..operators import digest, keywords, summaries, topk
 from ..operators.summaries import Generator
 from ..sources import tables
 from .sql_text import KEYWORD_OCCURRENCES_SQL
@@ -70,6 +70,26 @@ def summary_provider_stats(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.provider_stats(tables.summary_replies(spark, folder))
 
 
+def check_summary_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rules of the prompt each usable logged reply breaks: length, one paragraph, enough topics."""
+    return summaries.check_rules(
+        tables.summary_replies(spark, folder),
+        tables.headlines(spark, folder).select("source", "title", "ts"),
+    )
+
+
+def daily_news_digest(
+    spark: SparkSession, folder: str, generators: Sequence[Generator] = (), answers: str | None = None
+) -> DataFrame:
+    """Each day's stories, top keywords with a headline behind each, and a short summary.
+
+    With the ``answers`` folder of an earlier run, days that didn't change are not summarised again.
+    """
+    days = digest.daily_top_keywords(tables.headlines(spark, folder).select("source", "title", "landed_at"))
+    lists = days.withColumn("keywords", F.col("top.word"))
+    return summaries.summarize(lists, generators, answers=answers).select("day", "stories", "top", "summary")
+
+
 _PROMPT_SQL = "printf('" + PROMPT_TEMPLATE + "', array_to_string(list_slice(keywords, 1, 15), ', '))"
 _FALLBACK_SQL = (
     "CASE WHEN len(keywords) > 0 THEN printf('" + FALLBACK_TEMPLATE
@@ -138,3 +158,47 @@ SELECT request_id, source, window_start, keywords,
             ELSE {_FALLBACK_SQL} END AS summary
 FROM lists
 """
+
+CHECK_SUMMARY_RULES_SQL = f"""
+WITH {KEYWORD_OCCURRENCES_SQL},
+req AS (SELECT request_id, min(source) AS source, min(window_start) AS window_start FROM summary_replies GROUP BY request_id),
+c AS (SELECT request_id, word, count(*) AS count
+      FROM req JOIN keyword_occurrences k ON k.source = req.source
+       AND k.ts >= req.window_start AND k.ts < req.window_start + INTERVAL 1 HOUR
+      GROUP BY ALL),
+asked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY count DESC, word) AS rank FROM c QUALIFY rank <= 15),
+lists AS (SELECT request_id, list(word) AS keywords FROM asked GROUP BY request_id),
+checked AS (
+  SELECT reply_id, provider, regexp_replace(reply, '^\\s+|\\s+$', '', 'g') AS text, coalesce(keywords, []::VARCHAR[]) AS keywords
+  FROM summary_replies LEFT JOIN lists USING (request_id)
+  WHERE status = 'ok' AND regexp_replace(coalesce(reply, ''), '^\\s+|\\s+$', '', 'g') <> ''
+),
+measured AS (
+  SELECT *, CAST(len(string_split_regex(text, '\\s+')) AS INTEGER) AS words,
+         CAST(len(list_intersect(keywords, string_split_regex(
+           regexp_replace(lower(text), '[^a-z \\t\\n\\x0B\\f\\r]', '', 'g'), '[ \\t\\n\\x0B\\f\\r]+'))) AS INTEGER) AS keywords_named
+  FROM checked
+)
+SELECT reply_id, provider, words, keywords_named,
+       list_filter([CASE WHEN words > 80 THEN 'length' END,
+                    CASE WHEN contains(text, chr(10)) OR contains(text, chr(13)) THEN 'paragraph' END,
+                    CASE WHEN keywords_named < 3 AND len(keywords) >= 3 THEN 'topics' END], lambda rule: rule IS NOT NULL) AS broken
+FROM measured
+"""
+
+DAILY_NEWS_DIGEST_SQL = f"""
+WITH {KEYWORD_OCCURRENCES_SQL.replace("FROM headlines h", "FROM stories h")},
+seen AS (SELECT CAST(landed_at AS DATE) AS day, title, count(*) AS rows FROM headlines WHERE title IS NOT NULL GROUP BY ALL),
+c AS (SELECT day, word, count(*) AS count FROM keyword_occurrences GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, word) AS rank FROM c QUALIFY rank <= 15),
+behind AS (
+  SELECT day, word, title FROM (SELECT DISTINCT day, word, title FROM keyword_occurrences) JOIN seen USING (day, title)
+  QUALIFY row_number() OVER (PARTITION BY day, word ORDER BY rows DESC, title) = 1
+),
+tops AS (
+  SELECT day, list({{'word': word, 'count': count, 'title': title}} ORDER BY rank) AS top, list(word ORDER BY rank) AS keywords
+  FROM r JOIN behind USING (day, word) GROUP BY day
+),
+days AS (SELECT day, count(*) AS stories FROM stories GROUP BY day)
+SELECT day, stories, coalesce(top, []) AS top, {_FALLBACK_SQL} AS summary FROM days LEFT JOIN tops USING (day)
+""".replace("WITH ", "WITH stories AS (SELECT DISTINCT CAST(landed_at AS DATE) AS day, source, title FROM headlines WHERE title IS NOT NULL),", 1)

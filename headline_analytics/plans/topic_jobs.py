@@ -81,6 +81,13 @@ def fit_topic_model(spark: SparkSession, folder: str, model_path: str | None = N
     return topics.centers(spark, model)
 
 
+def choose_topic_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How well 1 to 10 topics fit the headlines, to choose their number by.  -> topics, cost, largest."""
+    docs = topics.documents(_headlines(spark, folder).select("title"))
+    fits = [] if docs.isEmpty() else topics.topic_costs(docs)
+    return spark.createDataFrame(fits, "topics int, cost double, largest bigint")
+
+
 def clustered_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Every titled headline with its topic cluster.
 

@@ -25,6 +25,7 @@ JOBS = [
     (keyword_reports.keyword_counts_by_source, keyword_reports.KEYWORD_COUNTS_BY_SOURCE_SQL),
     (keyword_reports.source_similarity, keyword_reports.SOURCE_SIMILARITY_SQL),
     (headline_counts.watermark_dropped_rows, headline_counts.WATERMARK_DROPPED_ROWS_SQL),
+    (headline_counts.correct_live_windows, headline_counts.CORRECT_LIVE_WINDOWS_SQL),
     (keyword_reports.keyword_source_spread, keyword_reports.KEYWORD_SOURCE_SPREAD_SQL),
     (keyword_reports.term_document_frequency, keyword_reports.TERM_DOCUMENT_FREQUENCY_SQL),
     (keyword_reports.title_keywords, keyword_reports.TITLE_KEYWORDS_SQL),

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from headline_analytics.functions.summary import NO_DATA_SENTENCE
-from headline_analytics.operators.summaries import summarize
+from headline_analytics.operators.digest import daily_top_keywords
+from headline_analytics.operators.summaries import check_rules, summarize
 from headline_analytics.plans import summary_jobs
 
 from .oracle import assert_matches_sql
@@ -19,6 +20,8 @@ JOBS = [
     (summary_jobs.source_summaries, summary_jobs.SOURCE_SUMMARIES_SQL),
     (summary_jobs.summary_provider_stats, summary_jobs.SUMMARY_PROVIDER_STATS_SQL),
     (summary_jobs.summarize_with_replies, summary_jobs.SUMMARIZE_WITH_REPLIES_SQL),
+    (summary_jobs.check_summary_rules, summary_jobs.CHECK_SUMMARY_RULES_SQL),
+    (summary_jobs.daily_news_digest, summary_jobs.DAILY_NEWS_DIGEST_SQL),
 ]
 
 
@@ -90,3 +93,56 @@ def test_generator_called_once_per_group_and_never_for_empty_lists(spark, scratc
     result.collect()
     with open(log, encoding="utf-8") as f:
         assert len(f.read().splitlines()) == 2
+
+
+def test_rerun_after_a_failure_repeats_no_call(spark, scratch):
+    log, answers = os.path.join(scratch, "calls.log"), os.path.join(scratch, "answers")
+
+    def calls():
+        with open(log, encoding="utf-8") as f:
+            return sorted(f.read().splitlines())
+
+    def dies_on_second(prompt):
+        with open(log, "a", encoding="utf-8") as f:
+            f.write(prompt + "\n")
+        if "solo" in prompt:
+            raise SystemExit("made-up crash of a worker for the test")
+        return "Answer."
+
+    lists = _lists(spark)
+    with pytest.raises(Exception):
+        summarize(lists, [("g", dies_on_second)], answers=answers).collect()
+    summarize(lists.where("grp = 'a'"), [("g", dies_on_second)], answers=answers).collect()
+    out = {r.grp: r for r in summarize(lists, [("g", dies_on_second)], answers=answers).collect()}
+    assert len(calls()) == len(set(calls())) == 2
+    assert out["a"].summary == "Answer." and out["b"].origin == "fallback"
+
+
+def test_rules_of_logged_replies(spark):
+    # Made-up headlines and replies for the test.
+    headlines = spark.sql("SELECT 'wire' AS source, 'Harbour ferry strike widens' AS title, TIMESTAMP '2025-03-01 10:30:00' AS ts")
+    texts = {
+        1: "Ferry STRIKE hits the harbour.",
+        2: " Ferry ferry\u00a0news \n",
+        3: "Harbour strike\nwidens",
+        4: "word " * 81,
+        5: "\u2003\n",
+        6: None,
+    }
+    rows = [(i, i, "wire" if i != 2 else "quiet", "one", 1, "ok", text) for i, text in texts.items()]
+    rows.append((7, 2, "quiet", "two", 2, "error", "text"))
+    ddl = "reply_id long, request_id long, source string, provider string, attempt int, status string, reply string"
+    replies = spark.createDataFrame(rows, ddl).selectExpr("*", "TIMESTAMP '2025-03-01 10:00:00' AS window_start")
+    got = {r.reply_id: (r.words, r.keywords_named, r.broken) for r in check_rules(replies, headlines).collect()}
+    assert got == {1: (5, 3, []), 2: (3, 0, []), 3: (3, 3, ["paragraph"]), 4: (81, 0, ["length", "topics"])}
+
+
+def test_digest_counts_stories_and_shows_the_most_sighted_title(spark):
+    # Made-up headlines for the test.
+    rows = [("a", "Ferry ferry"), ("a", "Ferry ferry"), ("b", "Ferry ferry"), (None, "Ferry sinks"), ("a", "Ferry sails"), ("a", "Ferry sails"),
+            ("a", "Ferry sails"), ("a", None)]
+    day = lambda rows, d: spark.createDataFrame(rows, "source string, title string").selectExpr("*", f"TIMESTAMP '{d} 23:59:59' AS landed_at")
+    headlines = day(rows, "2025-03-01").union(day([("a", "The")], "2025-03-02")).union(day([("a", None)], "2025-03-03"))
+    got = {str(r.day): (r.stories, [tuple(w) for w in r.top]) for r in daily_top_keywords(headlines, 2).collect()}
+    assert got == {"2025-03-01": (4, [("ferry", 6, "Ferry ferry"), ("sails", 1, "Ferry sails")]), "2025-03-02": (1, [])}
+    assert daily_top_keywords(headlines.limit(0)).count() == 0

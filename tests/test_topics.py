@@ -131,3 +131,29 @@ def test_weighted_cluster_reports_match_labelled_rows(spark, folder):
     for c, r in summaries.items():
         top = sorted(((-n, w) for (cl, w), n in per_row.items() if cl == c))[:15]
         assert r.keywords == [w for _, w in top]
+
+
+def test_costs_of_topic_numbers(spark, folder):
+    rows = topic_jobs.choose_topic_count(spark, folder).collect()
+    docs = topic_jobs._headlines(spark, folder).where("title IS NOT NULL").select("title")
+    vectors = {r.title: r.features.toArray() for r in topics.tfidf(docs).collect()}
+    sizes = {r.title: r["count"] for r in docs.groupBy("title").count().collect()}
+    points, weights = np.array([vectors[t] for t in sizes]), np.array(list(sizes.values()))
+    mean = np.average(points, axis=0, weights=weights)
+    n = weights.sum()
+    assert [r.topics for r in rows] == list(range(1, 11))
+    assert math.isclose(rows[0].cost, float((weights * ((points - mean) ** 2).sum(axis=1)).sum()), rel_tol=1e-9)
+    assert rows[0].largest == n
+    assert all(0 <= r.cost <= rows[0].cost and n / r.topics <= r.largest <= n for r in rows)
+    centres = np.array(topics.fit_topics(docs).stages[-1].clusterCenters())
+    nearest = ((points[:, None, :] - centres[None]) ** 2).sum(axis=2).min(axis=1)
+    assert math.isclose(rows[2].cost, float((weights * nearest).sum()), rel_tol=0.05)
+
+
+def test_costs_with_few_distinct_titles(spark):
+    # Made-up titles for the test.
+    docs = spark.createDataFrame([("Ferry sails",)] * 3 + [("Bridge opens",), ("",)], "title string")
+    fits = topics.topic_costs(docs, most=5)
+    assert [k for k, _, _ in fits] == [1, 2, 3, 4, 5]
+    assert fits[0][2] == 5 and all(3 <= largest <= 5 for _, _, largest in fits)
+    assert abs(fits[-1][1]) < 1e-9
