@@ -1,11 +1,13 @@
 """Document quality by hierarchical empirical Bayes.
 
 The evidence of a document is a naive Bayes log-likelihood ratio over binned
-traits of its text.  Sites carry information, too: the share of good documents is
-estimated for each host and for each path below it.  A sparse path leans on its
-host and a sparse host on the global share, each with the weight of
-``PRIOR_DOCUMENTS`` documents.  The estimate of the path is the prior that a
-document's own evidence updates.
+traits of its text.  Sites carry information, too: the
+share of good documents is estimated for each host and for each path below it.  A
+sparse path leans on its host and a sparse host on the global share.  How strongly
+is estimated from the documents: the less sites differ, compared with the documents
+within them, the more documents the level above counts for (a nested analysis of
+variance).  The estimate of the path, made without the document itself, is the prior
+that the document's own evidence updates.
 
 All statistics are grouped sums over small rows, so a host that holds a third of
 all documents is reduced before the shuffle.  Labels are used wherever they exist.
@@ -30,7 +32,6 @@ from headline_analytics.llm.text_hashes import text_blocks, word_hashes
 
 TRAITS = ("length", "symbols", "word_bytes", "stutter", "distinct")
 BINS = 16
-PRIOR_DOCUMENTS = 20.0
 SMOOTHING = 1.0
 KEEP_FROM = 0.5
 BROADCAST_SITES = 100_000
@@ -89,17 +90,54 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _good(share: float) -> Column:
+    """How likely a document is good by its own evidence and the global share."""
+    return 1 / (1 + F.exp(-(F.col("evidence") + F.lit(float(np.log(share / (1 - share)))))))
+
+
+def _pull(between: float, groups: float, size: float, within: float, documents: float) -> float:
+    """For how many documents the level above counts: variance within groups over that between them.
+
+    ``between`` is the mean square of ``groups`` + 1 groups of about ``size`` documents.
+    """
+    spread = (between - within) / size if groups > 0 and size > 0 else 0.0
+    return float(min(max(within / spread, 1.0), documents)) if spread > 0 else float(documents)
+
+
+def prior(share: float, own: Column | float = 0.0, n_own: int = 0, sums: str = "") -> Column:
+    """The prior of a site from its ``sums``, without ``n_own`` documents that add ``own`` to them."""
+    good, n, host_good, host_n, path_pull, host_pull = (F.col(sums + c) for c in ("good", "n", "host_good", "host_n", "path_pull", "host_pull"))
+    of_host = (host_good - own + host_pull * share) / (host_n - n_own + host_pull)
+    return (good - own + path_pull * of_host) / (n - n_own + path_pull)
+
+
 def site_priors(judged: DataFrame, share: float) -> DataFrame:
-    """(host, path, prior) from (host, path, evidence).
+    """(host, path, prior), and the sums it comes from, from (host, path, evidence).
 
     ``share`` is the global share of good documents.
     """
-    good = 1 / (1 + F.exp(-(F.col("evidence") + F.lit(float(np.log(share / (1 - share)))))))
-    paths = judged.groupBy("host", "path").agg(F.sum(good).alias("good"), F.count("*").alias("n"))
+    good = judged.select("host", "path", _good(share).alias("good"))
+    paths = good.groupBy("host", "path").agg(F.sum("good").alias("good"), F.sum(F.col("good") ** 2).alias("squares"), F.count("*").alias("n"))
     hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    of_host = (F.col("host_good") + PRIOR_DOCUMENTS * share) / (F.col("host_n") + PRIOR_DOCUMENTS)
-    joined = paths.join(hosts.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h")))
-    return joined.select("host", "path", ((F.col("good") + PRIOR_DOCUMENTS * of_host) / (F.col("n") + PRIOR_DOCUMENTS)).alias("prior"))
+    sites = written(paths.join(hosts.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h"))).drop("h"), "site-sums")
+    part = F.col("n") / F.col("host_n")  # parts of a host add up to 1
+    total = sites.agg(
+        F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("squares").alias("squares"),
+        F.count("*").alias("paths"), F.sum(part).alias("hosts"),
+        F.sum(F.col("good") ** 2 / F.col("n")).alias("of_paths"), F.sum(part * F.col("host_good") ** 2 / F.col("host_n")).alias("of_hosts"),
+        F.sum(part * F.col("n")).alias("path_sizes"), F.sum(F.col("n") * F.col("host_n")).alias("host_sizes"),
+    ).first()
+    path_pull = host_pull = 1.0
+    if total.n:
+        more_hosts, more_paths = round(total.hosts) - 1, total.paths - round(total.hosts)
+        within = max(total.squares - total.of_paths, 0.0) / max(total.n - total.paths, 1)
+        of_paths = (total.of_paths - total.of_hosts) / max(more_paths, 1)
+        of_hosts = (total.of_hosts - total.good**2 / total.n) / max(more_hosts, 1)
+        path_pull = _pull(of_paths, more_paths, (total.n - total.path_sizes) / max(more_paths, 1), within, total.n)
+        # Hosts also differ by chance in their paths.
+        host_pull = _pull(of_hosts, more_hosts, (total.n - total.host_sizes / total.n) / max(more_hosts, 1), max(within, of_paths), total.n)
+    sites = sites.drop("squares").withColumns({"path_pull": F.lit(path_pull), "host_pull": F.lit(host_pull)})
+    return sites.withColumn("prior", prior(share))
 
 
 def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -112,10 +150,11 @@ def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
     ratios = fit_evidence(rows.select("id", "traits"), labels)
     good, n = labels.dropna().agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     share = (good + 1) / (n + 2)
-    priors = site_priors(rows.select("host", "path", evidence(F.col("traits"), ratios).alias("evidence")), share)
-    priors = written(priors.select(F.struct("host", "path").alias("site"), "prior"), "site-priors")
-    if priors.count() <= BROADCAST_SITES:  # else both sides are shuffled by site
-        priors = F.broadcast(priors)
+    sites = site_priors(rows.select("host", "path", evidence(F.col("traits"), ratios).alias("evidence")), share)
+    small = sites.count() <= BROADCAST_SITES  # else both sides are shuffled by site
+    sites = sites.select(F.struct("host", "path").alias("site"), F.struct(*(c for c in sites.columns if c not in ("host", "path", "prior"))).alias("sums"))
     judged = rows.withColumn("evidence", evidence(F.col("traits"), ratios)).withColumn("site", F.struct("host", "path"))
+    judged = judged.join(F.broadcast(sites) if small else sites, "site")
+    judged = judged.withColumn("prior", prior(share, _good(share), 1, "sums.")).drop("site", "sums")
     quality = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("prior")))))
-    return judged.join(priors, "site").drop("site").withColumn("quality", quality).withColumn("kept", F.col("quality") >= KEEP_FROM)
+    return judged.withColumn("quality", quality).withColumn("kept", F.col("quality") >= KEEP_FROM)

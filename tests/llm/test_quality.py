@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from headline_analytics.llm import quality_classifier as classifier
@@ -70,3 +72,36 @@ def test_classifier_without_labels_or_rows(spark):
     rows, labels = _quality_rows(spark)
     assert classifier.with_quality(rows, labels.where("false")).where("kept").count() == 121
     assert classifier.with_quality(rows.where("false"), labels).count() == 0
+
+
+def test_pull_follows_how_much_sites_differ(spark):
+    make = np.random.default_rng(5)
+
+    def pulls(host_sd, path_sd):
+        rows = []
+        for h in range(40):
+            of_host = make.normal(0, host_sd)
+            for p in range(10):
+                of_path = of_host + make.normal(0, path_sd)
+                rows += [(str(h), str(p), float(of_path + make.normal(0, 1))) for _ in range(20)]
+        site = classifier.site_priors(spark.createDataFrame(rows, "host string, path string, evidence double"), 0.5).first()
+        return site.host_pull, site.path_pull
+
+    alike, by_host, by_path = pulls(0, 0), pulls(1, 0), pulls(0, 1)
+    assert min(alike) > 50
+    assert by_host[0] < 3 and by_host[1] > 50
+    assert by_path[1] < 3 and by_path[0] > 15
+
+
+def test_own_evidence_stays_out_of_the_prior(spark):
+    rows, labels = _quality_rows(spark)
+    judged = classifier.with_quality(rows, labels).collect()
+    share = (labels.where("label = 1").count() + 1) / (labels.dropna().count() + 2)
+    good = lambda r: 1 / (1 + math.exp(-r.evidence - math.log(share / (1 - share))))
+    site = classifier.site_priors(classifier.with_quality(rows, labels).select("host", "path", "evidence"), share).first()
+    mean = lambda values, pull, above: (sum(values) + pull * above) / (len(values) + pull)
+    for row in judged[::10]:
+        others = [r for r in judged if r.id != row.id and r.host == row.host]
+        of_host = mean([good(r) for r in others], site.host_pull, share)
+        expected = mean([good(r) for r in others if r.path == row.path], site.path_pull, of_host)
+        assert math.isclose(row.prior, expected, rel_tol=1e-9)
