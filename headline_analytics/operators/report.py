@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import keywords
 from ..functions.times import hour_label
 from .topk import count_order, rank_all
 
 
-def overview(by_source: DataFrame, by_window: DataFrame, words: DataFrame) -> DataFrame:
+def overview(headlines: DataFrame) -> DataFrame:
     """One row: total_headlines, active_sources, time_windows, unique_keywords.
 
-    total is the sum of source counts; the others are the row counts of each
-    result.  Each is 0 for empty input; the result always has one row.  The
-    three one-row aggregates are combined with a cross join of single rows.
+    The table is read once: each row gives a key for its source, one for its hour and
+    one for each of its keywords, and the figures are sums over the counted keys.
+    Each is 0 for empty input; the result always has one row.
     """
-    src = by_source.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_headlines"),
-        F.count("*").alias("active_sources"),
+    key = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
+    hour = F.when(F.col("ts").isNotNull(), key("hour", F.floor(F.unix_seconds("ts") / 3600)))
+    words = F.transform(F.coalesce(keywords("title"), F.array()), lambda word: key("word", word))
+    keys = F.concat(F.array(key("source", F.col("source")), hour), words)
+    counted = headlines.select(F.explode(keys).alias("key")).where("key IS NOT NULL").groupBy("key.kind", "key.value").count()
+    return counted.agg(
+        F.coalesce(F.sum(F.when(F.col("kind") == "source", F.col("count"))), F.lit(0)).cast("bigint").alias("total_headlines"),
+        *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in (("source", "active_sources"), ("hour", "time_windows"), ("word", "unique_keywords"))),
     )
-    win = by_window.agg(F.count("*").alias("time_windows"))
-    kw = words.agg(F.count("*").alias("unique_keywords"))
-    return src.crossJoin(win).crossJoin(kw)
 
 
 def corpus_size(df: DataFrame, text: str = "title") -> DataFrame:

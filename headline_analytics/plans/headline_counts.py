@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import counts, keywords, late, report
+from ..operators import counts, late, report
 from ..sources import tables, workspace
 from ..streaming.publish import window_table
 from .sql_text import KEYWORD_OCCURRENCES_SQL, LIVE_WINDOWS_SQL
@@ -73,13 +73,8 @@ FROM (SELECT date_trunc('hour', ts) AS window_start, count(*) AS count
 
 
 def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The four dashboard figures from the three count results."""
-    h = tables.headlines(spark, folder)
-    return report.overview(
-        counts.source_counts(h),
-        counts.window_counts(h.filter(F.col("ts").isNotNull())),
-        keywords.keyword_counts(h),
-    )
+    """The four dashboard figures: headlines, sources, hours and keywords."""
+    return report.overview(tables.headlines(spark, folder))
 
 
 DASHBOARD_OVERVIEW_SQL = f"""

@@ -41,7 +41,7 @@ def serve_snapshot_summary(
 def feeds_to_dashboard(spark: SparkSession, folder: str, generators: Sequence[Generator] = ()) -> DataFrame:
     """Rebuild the dashboard's document from fetched feeds: ingest, land, count, publish, summarise."""
     out = workspace.run_folder(spark, "dashboard")
-    feed_jobs.ingest(tables.feed_payloads(spark, folder), f"{out}/incoming", f"{out}/failed_feeds").unpersist()
+    feed_jobs.ingest(tables.feed_payloads(spark, folder), f"{out}/incoming", f"{out}/failed_feeds")
     headlines = tables.read_if_written(lambda: landed.read_headlines(spark, f"{out}/incoming"))
     if headlines is None:  # no feed had an entry
         headlines = spark.createDataFrame([], landed.HEADLINE_SCHEMA)

@@ -71,8 +71,8 @@ def test_late_fetches_are_landed_once(spark, scratch):
 
 
 def test_unreadable_updates_are_an_error(spark, scratch):
-    os.makedirs(os.path.join(scratch, "updates", "batch=0"))
-    with open(os.path.join(scratch, "updates", "batch=0", "part-0.parquet"), "w") as file:
+    os.makedirs(os.path.join(scratch, "folded=0", "batch=0"))
+    with open(os.path.join(scratch, "folded=0", "batch=0", "part-0.parquet"), "w") as file:
         file.write("not a Parquet file")
     with pytest.raises(Exception, match="part-0"):
         ArticleTable(spark, scratch).read().collect()
