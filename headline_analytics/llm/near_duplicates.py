@@ -15,8 +15,10 @@ reaches a threshold; linked texts form components.
 3. Each cluster, in blocks of bounded size, is joined exactly by a signature
    tree.  Nodes hold the OR of their members' token bitmaps and the range of
    their sizes.  The traversal visits pairs of nodes and leaves out those whose
-   largest possible overlap is too small or whose members are connected already,
-   so a group of thousands of near copies takes about one comparison each.
+   largest possible overlap is too small or whose members are connected already.
+   Two leaves, of up to ``LEAF`` sets each, are compared as a whole: the product
+   of their token matrices holds the overlaps of all pairs.  So variants of one
+   text that are too different to link stay cheap, though no pair can be left out.
 4. Blocks of one large cluster are compared through one text of each component
    first; only components still apart then meet the other blocks.
 
@@ -47,7 +49,10 @@ THRESHOLD_PERCENT = 80
 SKETCH = 48
 BLOCK_SHINGLES = 4_000_000
 BROADCAST_MEMBERS = 200_000
-LEAF = 8
+LEAF = 256
+LEAF_SHINGLES = 200_000
+FANOUT = 8
+COLUMNS = 4_096
 _WORD_WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -108,95 +113,107 @@ class SignatureTree:
     """Joins a bounded group of sets; ``root`` gives each set's component."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        self.parent = list(range(len(sets)))
+        self.sizes = np.array([len(tokens) for tokens in sets])
+        self.component = np.arange(len(sets))
         order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
-        width = 1 << max(6, int(max(map(len, sets))).bit_length() + 1)
-        level = []
-        for at in range(0, len(order), LEAF):
-            members = order[at : at + LEAF]
-            bits = np.zeros(width, bool)
-            spare = 0
-            for i in members:
-                own = np.zeros(width, bool)
-                own[sets[i] & np.uint64(width - 1)] = True
-                spare = max(spare, len(sets[i]) - int(np.count_nonzero(own)))
-                bits |= own
-            sizes = [len(sets[i]) for i in members]
-            level.append(_Node(members, [], np.packbits(bits), min(sizes), max(sizes), spare))
+        _, numbers, n_sets = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+        ends = np.cumsum(self.sizes[order])
+        width = 1 << max(6, int(self.sizes.max()).bit_length() + 1)
+        level, first = [], 0
+        while first < len(order):
+            start = ends[first] - self.sizes[order[first]]
+            last = max(first + 1, min(first + LEAF, int(np.searchsorted(ends, start + LEAF_SHINGLES, "right"))))
+            members, own = np.array(order[first:last]), numbers[start : ends[last - 1]]
+            rows = np.repeat(np.arange(len(members)), self.sizes[members])
+            shared = n_sets[own] > 1  # other tokens are in no intersection
+            level.append(_Node.leaf(members, [sets[i] for i in members], width, rows[shared], own[shared]))
+            first = last
         while len(level) > 1:
-            level = [_Node.over(level[at : at + LEAF]) for at in range(0, len(level), LEAF)]
+            level = [_Node.over(level[at : at + FANOUT]) for at in range(0, len(level), FANOUT)]
         self._within(level[0])
 
     def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def _linked(self, i: int, j: int) -> bool:
-        a, b = self.sets[i], self.sets[j]
-        small, large = sorted((len(a), len(b)))
-        if 100 * small < THRESHOLD_PERCENT * large:
-            return False
-        both = np.concatenate((a, b))
-        both.sort(kind="stable")
-        common = int(np.count_nonzero(both[1:] == both[:-1]))
-        return 100 * common >= THRESHOLD_PERCENT * (small + large - common)
-
-    def _one_component(self, node: _Node) -> bool:
-        """Whether all members are connected; once true, it stays true."""
-        if not node.joined:
-            first = self.root(node.first)
-            parts = node.children or node.members
-            node.joined = all(
-                self._one_component(part) and self.root(part.first) == first if node.children else self.root(part) == first
-                for part in parts
-            )
-        return node.joined
+        return int(self.component[i])
+
+    def _joined(self, a: _Node, b: _Node) -> bool:
+        """Whether all members of both nodes are in one component."""
+        one = self.component[a.members[0]]
+        return bool((self.component[b.members] == one).all() and (self.component[a.members] == one).all())
 
     def _within(self, node: _Node) -> None:
-        parts = node.children or node.members
-        if node.children:
-            for child in parts:
-                self._within(child)
-        for k, a in enumerate(parts):
-            for b in parts[:k]:
-                self._between(a, b) if node.children else self._compare(a, b)
-
-    def _compare(self, i: int, j: int) -> None:
-        a, b = self.root(i), self.root(j)
-        if a != b and self._linked(i, j):
-            self.parent[max(a, b)] = min(a, b)
+        if not node.children:
+            self._compare(node, node)
+        for k, a in enumerate(node.children):
+            self._within(a)
+            for b in node.children[:k]:
+                self._between(a, b)
 
     def _between(self, a: _Node, b: _Node) -> None:
-        if not a.may_link(b):
+        if not a.may_link(b) or self._joined(a, b):
             return
-        if self._one_component(a) and self._one_component(b) and self.root(a.first) == self.root(b.first):
-            return
-        if a.children and (a.size_of_subtree >= b.size_of_subtree or not b.children):
+        if a.children and (len(a.members) >= len(b.members) or not b.children):
             for child in a.children:
                 self._between(child, b)
         elif b.children:
             for child in b.children:
                 self._between(a, child)
         else:
-            for i in a.members:
-                for j in b.members:
-                    self._compare(i, j)
+            self._compare(a, b)
+
+    def _compare(self, a: _Node, b: _Node) -> None:
+        """Join the components of all linked pairs of two leaves."""
+        both = a.tokens if a is b else np.intersect1d(a.tokens, b.tokens, assume_unique=True)
+        if (100 + THRESHOLD_PERCENT) * len(both) < THRESHOLD_PERCENT * (a.least + b.least):
+            return
+        common = np.zeros((len(a.members), len(b.members)), np.int64)
+        for at in range(0, len(both), COLUMNS):
+            some = both[at : at + COLUMNS]
+            has = a.incidence(some)
+            common += (has @ (has if a is b else b.incidence(some)).T).astype(np.int64)
+        sizes = self.sizes[a.members][:, None] + self.sizes[b.members]
+        i, j = np.nonzero((100 + THRESHOLD_PERCENT) * common >= THRESHOLD_PERCENT * sizes)
+        ends = np.stack((self.component[a.members[i]], self.component[b.members[j]]))
+        for x, y in np.unique(ends[:, ends[0] != ends[1]], axis=1).T.tolist():
+            low, high = sorted((self.component[x], self.component[y]))
+            if low != high:
+                self.component[self.component == high] = low
 
 
 class _Node:
     def __init__(self, members, children, bits, least, most, spare):
         self.members, self.children, self.bits = members, children, bits
         self.least, self.most, self.spare = least, most, spare
-        self.first = members[0] if members else children[0].first
-        self.size_of_subtree = len(members) + sum(c.size_of_subtree for c in children)
-        self.joined = self.size_of_subtree == 1
+
+    @classmethod
+    def leaf(cls, members: np.ndarray, sets: list[np.ndarray], width: int, rows: np.ndarray, numbers: np.ndarray) -> _Node:
+        """``numbers`` are the tokens that other sets have, too, and ``rows`` the members they belong to."""
+        bits, spare = np.zeros(width, bool), 0
+        for tokens in sets:
+            own = np.zeros(width, bool)
+            own[tokens & np.uint64(width - 1)] = True
+            spare = max(spare, len(tokens) - int(np.count_nonzero(own)))
+            bits |= own
+        sizes = [len(tokens) for tokens in sets]
+        node = cls(members, [], np.packbits(bits), min(sizes), max(sizes), spare)
+        by_token = np.argsort(numbers, kind="stable")
+        node.rows, node.numbers = rows[by_token], numbers[by_token]
+        node.tokens = np.unique(node.numbers)
+        return node
 
     @classmethod
     def over(cls, children: list[_Node]) -> _Node:
-        bits = np.bitwise_or.reduce([c.bits for c in children])
-        return cls([], children, bits, min(c.least for c in children), max(c.most for c in children), max(c.spare for c in children))
+        members, bits = np.concatenate([c.members for c in children]), np.bitwise_or.reduce([c.bits for c in children])
+        return cls(members, children, bits, min(c.least for c in children), max(c.most for c in children), max(c.spare for c in children))
+
+    def incidence(self, tokens: np.ndarray) -> np.ndarray:
+        """A row for each member of a leaf: 1 for each of the sorted ``tokens`` that it has."""
+        first, last = np.searchsorted(self.numbers, (tokens[0], tokens[-1] + 1))
+        rows, numbers = self.rows[first:last], self.numbers[first:last]
+        at = np.searchsorted(tokens, numbers)
+        found = tokens[at] == numbers
+        has = np.zeros((len(self.members), len(tokens)), np.float32)
+        has[rows[found], at[found]] = 1
+        return has
 
     def may_link(self, other: _Node) -> bool:
         """False if no member can share enough tokens with a member of ``other``."""

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 
@@ -67,6 +68,19 @@ def test_signature_tree_skips_no_link():
     assert [tree.root(i) for i in range(len(sets))] == root
 
 
+def test_many_variants_too_different_to_link_are_joined_in_time():
+    make = np.random.default_rng(5)
+    base, sets = make.integers(0, 1 << 63, 400, dtype=np.uint64), []
+    for _ in range(3000):
+        changed = base.copy()
+        changed[make.choice(400, 70, replace=False)] = make.integers(0, 1 << 63, 70, dtype=np.uint64)
+        sets.append(np.unique(changed))
+    start = time.thread_time()
+    tree = near.SignatureTree([*sets, sets[7][:-1]])
+    assert time.thread_time() - start < 15  # 4.5 million pairs; one by one they take over a minute
+    assert [tree.root(i) for i in range(3001)] == [*range(3000), 7]
+
+
 def _cut(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int, bytes]]:
     seen, cut = set(), {}
     for i, text in rows:
