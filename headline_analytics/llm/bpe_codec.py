@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding with a transducer of frequent words.
 
-Frequent words and their token ids are compiled into a minimal acyclic
-automaton: words share prefixes and suffixes, and the number of words passed on
-the way gives each word its place in the table of id outputs.  The automaton is
-a few flat arrays of bounded size; workers receive them by broadcast and map
-them into memory from an unnamed temporary file.  Words that it lacks are merged
-exactly, pair by pair in the order of the merge list, and kept in a bounded cache.
+The words that the vocabulary holds as tokens, the most frequent ones of its
+language, are compiled with their ids into a minimal acyclic automaton: words share
+prefixes and suffixes, and the number of words passed on the way gives each word its
+place in the table of id outputs.  The automaton is a few flat arrays of bounded
+size; workers receive them by broadcast and map them into memory from an unnamed
+temporary file.  Words that it lacks are merged exactly, pair by pair in the order of
+the merge list, and kept in a bounded cache.
 
 Results equal those of the ``tokenizers`` library for the same file, without
 added special tokens; special strings inside texts become their ids.  Null and
@@ -28,13 +29,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headline_analytics.llm.frequent_words import frequent_words
-
 #: How a byte-level pre-tokeniser splits texts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHE_WORDS = 300_000
 _IRREGULAR = re.compile(r" \s| $|^ ")
 _AT_WORD = re.compile(r" \S")
+_WORD = re.compile(r" \S+")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
 
@@ -65,6 +65,11 @@ class Vocabulary:
         self.merger = tiktoken.Encoding("merges", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.bytes_of_id = {i: token for token, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
 
+    def words(self) -> list[str]:
+        """Tokens that are whole words with the space before them."""
+        texts = (token.decode("utf-8", "ignore") for token in self.bytes_of_id.values())
+        return [text for text in texts if _WORD.fullmatch(text)]
+
     def merge(self, text: str) -> np.ndarray:
         return self.id_of_rank[self.merger.encode_ordinary(text)]
 
@@ -245,8 +250,7 @@ def encode(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
     vocabulary = Vocabulary(content)
-    words = [" " + word for word in frequent_words(documents, text_column) if word]
-    lexicon = Lexicon.compile({word.encode(): vocabulary.merge(word) for word in words})
+    lexicon = Lexicon.compile({word.encode(): vocabulary.merge(word) for word in vocabulary.words()})
     shared, run = documents.sparkSession.sparkContext.broadcast((content, *lexicon.to_bytes())), uuid.uuid4().hex
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,9 @@
 """Token counts of texts under a SentencePiece BPE model.
 
-Lengths of frequent pre-tokens (words with the space before them) are computed
-once and broadcast as a hash table of bounded size.  Workers look up each word
-there, encode the words it lacks and remember their lengths in a bounded cache.
+Lengths of the words that the model holds as pieces, the most frequent ones of its
+language, are computed once and broadcast as a hash table of bounded size.  Workers
+look up each word there, encode the words it lacks and remember their lengths in a
+bounded cache.
 No pre-token is ever shuffled.
 
 The sum over pre-tokens equals the length of the encoded text because no piece
@@ -23,8 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from headline_analytics.llm.frequent_words import frequent_words
-
 CACHE_WORDS = 300_000
 SPACE = "▁"  # how pieces write a space
 _UNIT = re.compile(" ( *[^ ]*)")
@@ -46,6 +45,12 @@ def splits_at_spaces(model: bytes) -> bool:
     )
 
 
+def model_words(model: bytes) -> set[str]:
+    """Pieces that are whole words, without the space before them."""
+    pieces = sentencepiece_model_pb2.ModelProto.FromString(model).pieces
+    return {p.piece[1:] for p in pieces if p.type == _NORMAL and p.piece[0] == SPACE and SPACE not in p.piece[1:] and len(p.piece) > 1}
+
+
 class TokenCounter:
     """Counts tokens on one worker; ``known`` maps frequent words to lengths."""
 
@@ -81,15 +86,15 @@ class TokenCounter:
         return text.split(" ")
 
 
-def token_counter(documents: DataFrame, model_file: str, text_column: str = "text") -> Callable[[str], Column]:
+def token_counter(documents: DataFrame, model_file: str) -> Callable[[str], Column]:
     """A column function that gives the number of tokens of a text column.
 
-    ``documents`` supply the frequent words; the function works on any texts.
+    The function works on any texts of the session of ``documents``.
     """
     with open(model_file, "rb") as file:
         model = file.read()
     local = TokenCounter(model, splits_at_spaces(model), {})
-    local.add(set(frequent_words(documents, text_column)) if local.by_word else set())
+    local.add(model_words(model) if local.by_word else set())
     shared = documents.sparkSession.sparkContext.broadcast((model, local.by_word, local.lengths))
 
     @F.arrow_udf("long")

@@ -87,3 +87,11 @@ def test_every_token_is_packed_once(spark, monkeypatch):
     assert {r.doc_id for r in packed if r.width is None} == {0, 1}
     assert all((r.slot + 1) * r.width <= 200 and r.n_tokens <= r.width for r in packed if r.width)
     assert packing.pack(rows.where("false"), F.col("length")).count() == 0
+
+
+def test_frequent_words_come_from_the_tokeniser_alone():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
+        words = bpe_codec.Vocabulary(file.read()).words()
+    assert " the" in words and all(word[0] == " " and word[1:].strip() for word in words)
+    with open(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", "rb") as file:
+        assert "the" in token_counts.model_words(file.read())
