@@ -91,7 +91,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in shingle_sets(batch.column("text")):
             sizes.append(len(tokens))
             prints.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
-            sketch = tokens[:SKETCH]
+            sketch = tokens[:SKETCH].copy()  # a view would keep the whole set until the batch ends
             sketches.append(sketch.view(np.int64))
             keys.append(len(sketch) - _shared(len(sketch)) + 1 if len(sketch) else 0)
         offsets = np.cumsum([0, *map(len, sketches)])

@@ -259,7 +259,7 @@ def _cut(as_text: bool) -> Column:
             [pa.array(kept, kind), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"]
         )
 
-    return cut
+    return cut.asNondeterministic()  # else a filter on its result runs it a second time, in a worker of its own
 
 
 def _with_cut(rows: DataFrame, repeats: DataFrame, as_text: bool) -> DataFrame:

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from headline_analytics.llm import near_duplicates as near
 from headline_analytics.llm import repeated_passages as passages
@@ -81,6 +83,18 @@ def test_many_variants_too_different_to_link_are_joined_in_time():
     assert [tree.root(i) for i in range(3001)] == [*range(3000), 7]
 
 
+def test_sketches_hold_no_whole_sets():
+    texts = [" ".join(f"{i}-{j}" for j in range(500)) for i in range(6000)]
+    batch = pa.RecordBatch.from_pydict({"id": range(6000), "text_hash": range(6000), "text": texts})
+    tracemalloc.start()
+    try:
+        (found,) = near._sketches(iter([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * sum(found.column("n_shingles").to_pylist())  # the size of all sets
+
+
 def _cut(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int, bytes]]:
     seen, cut = set(), {}
     for i, text in rows:
@@ -121,6 +135,11 @@ def test_texts_without_their_repeats(documents, no_documents):
     assert passages.without_repeats(no_documents).count() == 0
 
 
+def test_each_text_is_cut_once(documents, capsys):
+    passages.without_repeats(documents).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(99, 98), (7, 7), (None, 3)], "a long, b long")
     found = {row.node: row.component for row in connected_components(links).collect()}
